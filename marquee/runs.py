@@ -263,3 +263,127 @@ def load_movies_validated(spark, data_dir):
 def load_ratings_validated(spark, data_dir):
     raw = line_tables.scan_rating_lines(table(spark, data_dir, "rating_files"))
     return v.validate_ratings(raw).clean
+
+
+# --- sketches, similarity and prediction -------------------------------------------
+
+
+def distinct_raters_approx(spark, data_dir):
+    from marquee.operators.sketches import distinct_raters_approx as approx
+
+    return approx(ratings(spark, data_dir))
+
+
+def movie_rating_quantiles_approx(spark, data_dir):
+    from marquee.operators.sketches import movie_rating_quantiles_approx as approx
+
+    return approx(ratings(spark, data_dir))
+
+
+def rating_quantiles_approx(spark, data_dir):
+    from marquee.operators.sketches import rating_quantiles_approx as approx
+
+    return approx(ratings(spark, data_dir))
+
+
+def similar_movie_pairs(spark, data_dir):
+    from marquee.operators.similarity import similar_movie_pairs as pairs
+
+    return pairs(activity.latest_rating_per_pair(ratings(spark, data_dir)), 10)
+
+
+def similar_movies_top_k(spark, data_dir):
+    from marquee.operators.similarity import similar_movies_top_k as top_k
+
+    return top_k(similar_movie_pairs(spark, data_dir), 5)
+
+
+def held_out_mean_baseline(spark, data_dir):
+    from marquee.operators.prediction import mean_baseline
+
+    return mean_baseline(ratings(spark, data_dir))
+
+
+def predict_held_out_ratings(spark, data_dir):
+    from marquee.operators.prediction import predict_held_out
+
+    return predict_held_out(ratings(spark, data_dir))
+
+
+def recommend_movies_for_users(spark, data_dir):
+    """Top 10 unrated catalogue movies per user from item-item neighbours."""
+    from marquee.operators.prediction import recommend_from_neighbours
+    from marquee.operators.similarity import similar_movie_pairs as pairs
+    from marquee.operators.similarity import similar_movies_top_k as top_k
+
+    latest = activity.latest_rating_per_pair(ratings(spark, data_dir))
+    neighbours = top_k(pairs(latest, 10), 20)
+    return recommend_from_neighbours(latest, neighbours, movies(spark, data_dir), 10)
+
+
+# --- run requests ---------------------------------------------------------------------
+
+
+def validate_run_requests(spark, data_dir):
+    from marquee.plans.requests import validate_requests
+
+    return validate_requests(table(spark, data_dir, "run_requests"))
+
+
+def top_movies_per_request(spark, data_dir):
+    """Every valid request answered in one job; see plans.requests."""
+    from marquee.plans.requests import answer_requests
+
+    return answer_requests(
+        table(spark, data_dir, "run_requests"), movies(spark, data_dir), ratings(spark, data_dir)
+    )
+
+
+# --- incremental and published tables ---------------------------------------------------
+
+
+def ingest_rating_files(spark, data_dir):
+    """Ingest every delivered rating file once; return the kept rows.
+
+    State lives in the shared folder; a rerun in the same application finds
+    every file in the ledger and adds nothing.
+    """
+    from marquee.plans.incremental import ingest_rating_files as ingest
+    from marquee.plans.incremental import ingested_ratings
+    from marquee.storage import job_folder
+
+    store = job_folder(spark, "ingest_rating_files", data_dir)
+    ingest(table(spark, data_dir, "rating_files"), store)
+    return ingested_ratings(spark, store)
+
+
+def upsert_movie_catalogue(spark, data_dir):
+    from marquee.plans.incremental import current_catalogue, upsert_movie_files
+    from marquee.storage import job_folder
+
+    store = job_folder(spark, "upsert_movie_catalogue", data_dir)
+    upsert_movie_files(table(spark, data_dir, "movie_files"), store)
+    return current_catalogue(spark, store)
+
+
+def merge_movie_stats(spark, data_dir):
+    from marquee.plans.incremental import current_stats, merge_rating_batches
+    from marquee.storage import job_folder
+
+    store = job_folder(spark, "merge_movie_stats", data_dir)
+    merge_rating_batches(ratings(spark, data_dir), store)
+    return current_stats(spark, store).select("movie_id", "count", "rating_sum", "average")
+
+
+def publish_clean_ratings(spark, data_dir):
+    from marquee.plans.incremental import publish_by_year
+    from marquee.storage import job_folder
+
+    path = job_folder(spark, "publish_clean_ratings", data_dir)
+    return publish_by_year(ratings(spark, data_dir), path)
+
+
+def file_load_report(spark, data_dir):
+    from marquee.plans.files import file_load_report as report
+
+    return report(table(spark, data_dir, "movie_files"), table(spark, data_dir, "rating_files"))
