@@ -387,3 +387,91 @@ def file_load_report(spark, data_dir):
     from marquee.plans.files import file_load_report as report
 
     return report(table(spark, data_dir, "movie_files"), table(spark, data_dir, "rating_files"))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def _stream_folder(spark, name, data_dir):
+    from marquee.storage import job_folder
+
+    return job_folder(spark, name, data_dir)
+
+
+def _rating_stream(spark, data_dir):
+    from marquee.streaming.ratings_stream import read_rating_stream
+
+    # Every ratings file arriving in the folder: ratings.parquet, ratings-0001.parquet, ...
+    return read_rating_stream(spark, f"{data_dir.rstrip('/')}/ratings*.parquet")
+
+
+def movie_stats_streaming(spark, data_dir):
+    """Stream the ratings table to completion, then read the keyed statistics."""
+    from marquee.streaming import ratings_stream as rs
+
+    out = _stream_folder(spark, "movie_stats_streaming", data_dir)
+    rs.run_movie_stats(_rating_stream(spark, data_dir), out)
+    return rs.read_movie_stats(spark, out)
+
+
+def daily_movie_stats_streaming(spark, data_dir):
+    from marquee.streaming import ratings_stream as rs
+
+    out = _stream_folder(spark, "daily_movie_stats_streaming", data_dir)
+    rs.run_daily_movie_stats(_rating_stream(spark, data_dir), out)
+    return rs.read_daily_movie_stats(spark, out)
+
+
+def top_movies_streaming(spark, data_dir):
+    from marquee.streaming import ratings_stream as rs
+
+    out = _stream_folder(spark, "top_movies_streaming", data_dir)
+    rs.run_top_movies(_rating_stream(spark, data_dir), movies(spark, data_dir), out)
+    return rs.read_top_movies(spark, out).select("title", "count", "average")
+
+
+def validate_ratings_streaming(spark, data_dir):
+    from marquee.streaming import ratings_stream as rs
+
+    out = _stream_folder(spark, "validate_ratings_streaming", data_dir)
+    rs.run_validation(_rating_stream(spark, data_dir), out)
+    return rs.read_validated(spark, out, "valid")
+
+
+def heavy_hitter_movies_approx(spark, data_dir):
+    from marquee.streaming import ratings_stream as rs
+
+    out = _stream_folder(spark, "heavy_hitter_movies_approx", data_dir)
+    rs.run_heavy_hitters(_rating_stream(spark, data_dir), out)
+    return rs.read_heavy_hitters(spark, out)
+
+
+# --- sinks ------------------------------------------------------------------------------------
+
+
+def _ranked_top_movies(spark, data_dir):
+    from marquee.operators.ranking import RANK_ORDER, top_n, with_rank
+    from marquee.plans.top_movies import ranked_candidates
+
+    best = top_n(ranked_candidates(movies(spark, data_dir), ratings(spark, data_dir)), 10)
+    return with_rank(best, RANK_ORDER, "rank")
+
+
+def sink_csv(spark, data_dir):
+    """Write the flagship result to <out>/top_movies.csv and read it back."""
+    from marquee.sources.sinks import read_result_csv, write_csv
+    from marquee.storage import job_folder
+
+    out = job_folder(spark, "sink_csv", data_dir)
+    write_csv(_ranked_top_movies(spark, data_dir), f"{out}/top_movies.csv")
+    return read_result_csv(spark, f"{out}/top_movies.csv")
+
+
+def sink_jsonl(spark, data_dir):
+    """Write the flagship result to <out>/top_movies.json and read it back."""
+    from marquee.sources.sinks import read_result_jsonl, write_jsonl
+    from marquee.storage import job_folder
+
+    out = job_folder(spark, "sink_jsonl", data_dir)
+    write_jsonl(_ranked_top_movies(spark, data_dir), f"{out}/top_movies.json")
+    return read_result_jsonl(spark, f"{out}/top_movies.json")
