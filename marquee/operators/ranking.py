@@ -7,38 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Average descending, then title by code point (Spark compares strings as
-# UTF-8 bytes, which is code-point order), then movie id as the stable last key.
-RANK_ORDER: tuple[Column, ...] = (
-    F.col("average").desc(),
-    F.col("title").asc(),
-    F.col("movie_id").asc(),
-)
+def rank_order() -> tuple[Column, ...]:
+    """Average descending, then title by code point, then movie id.
+
+    Spark compares strings as UTF-8 bytes, which is code-point order
+    ('B' < 'Z' < 'a' < 'É'); movie id is the stable last key.
+    """
+    return (F.col("average").desc(), F.col("title").asc(), F.col("movie_id").asc())
 
 
 def order_movies(df: DataFrame) -> DataFrame:
     """All rows sorted in ranking order (a range-partitioned global sort)."""
-    return df.orderBy(*RANK_ORDER)
+    return df.orderBy(*rank_order())
 
 
-def top_n(df: DataFrame, n: int, order: Sequence[Column] = RANK_ORDER) -> DataFrame:
+def top_n(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order``; ties at the cut-off are not extended.
 
     ``orderBy().limit()`` plans as TakeOrderedAndProject: each task keeps its
     own best ``n`` rows and only those meet in the final merge.
     """
-    return df.orderBy(*order).limit(int(n))
+    return df.orderBy(*(order or rank_order())).limit(int(n))
 
 
 def with_rank(
-    small: DataFrame, order: Sequence[Column] = RANK_ORDER, name: str = "rank"
+    small: DataFrame, order: Sequence[Column] | None = None, name: str = "rank"
 ) -> DataFrame:
     """Add 1-based consecutive ranks to an already bounded frame (e.g. a top-N).
 
     The window has no partition key, so it must only see a bounded number of
     rows; call it after ``top_n``.
     """
-    w = Window.orderBy(*order)
+    w = Window.orderBy(*(order or rank_order()))
     return small.withColumn(name, F.row_number().over(w).cast("int"))
 
 

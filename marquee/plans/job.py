@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import validation as v
-from marquee.operators.ranking import RANK_ORDER, top_n, with_rank
+from marquee.operators.ranking import rank_order, top_n, with_rank
 from marquee.operators.transforms import filter_min_rating
 from marquee.plans.requests import ERROR_PREFIX, check_parameters
 from marquee.plans.top_movies import ranked_candidates
@@ -100,7 +100,7 @@ def run_top_movies_job(
     best = top_n(
         ranked_candidates(movies.clean, ratings.clean, min_rating, min_count), top_n_rows
     )
-    ranked = with_rank(best, RANK_ORDER, "rank").checkpoint(eager=True)
+    ranked = with_rank(best, rank_order(), "rank").checkpoint(eager=True)
     if ranked.isEmpty():
         if movies.clean.isEmpty():
             message = "No valid movies loaded"

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import RANK_ORDER, top_k_per_group
+from marquee.operators.ranking import rank_order, top_k_per_group
 
 # Messages of the parameter checks, in the order they are reported.
 MOVIES_PATH_REQUIRED = "Movies path is required"
@@ -149,7 +149,7 @@ def answer_requests(
     )
     # A constant bound first (cut per task before the shuffle), then each
     # request's own top_n.
-    ranked = top_k_per_group(qualifying, ["request_id"], RANK_ORDER, int(summary["max_top_n"]), "rank")
+    ranked = top_k_per_group(qualifying, ["request_id"], rank_order(), int(summary["max_top_n"]), "rank")
     return ranked.where(F.col("rank") <= F.col("top_n")).select(
         "request_id", "rank", "title", "count", "average"
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import RANK_ORDER, top_k_per_group, top_n, with_rank
+from marquee.operators.ranking import rank_order, top_k_per_group, top_n, with_rank
 from marquee.operators.transforms import (
     filter_min_count,
     filter_min_rating,
@@ -64,7 +64,7 @@ def ranked_movies(
 ) -> DataFrame:
     """The flagship top-N with each row's 1-based position as ``rank``."""
     best = top_n(ranked_candidates(movies, ratings, min_rating, min_count), n)
-    return with_rank(best, RANK_ORDER, "rank").select("rank", "title", "count", "average")
+    return with_rank(best, rank_order(), "rank").select("rank", "title", "count", "average")
 
 
 def top_n_movies(
@@ -120,5 +120,5 @@ def top_movies_per_genre(
     """
     candidates = ranked_candidates(movies, ratings, min_rating, min_count)
     per_genre = candidates.join(genre_sets, "movie_id")
-    ranked = top_k_per_group(per_genre, ["genre"], RANK_ORDER, n, "rank")
+    ranked = top_k_per_group(per_genre, ["genre"], rank_order(), n, "rank")
     return ranked.select("genre", "rank", "movie_id", "title", "count", "average")

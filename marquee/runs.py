@@ -112,7 +112,7 @@ def order_movies(spark, data_dir):
     checkpointed once in the shared folder so both uses see the same order.
     """
     joined = join_movie_stats(spark, data_dir)
-    placed = ranking.global_positions(joined, ranking.RANK_ORDER, "position")
+    placed = ranking.global_positions(joined, ranking.rank_order(), "position")
     return placed.select("position", "movie_id", "title", "count", "average")
 
 
@@ -450,11 +450,11 @@ def heavy_hitter_movies_approx(spark, data_dir):
 
 
 def _ranked_top_movies(spark, data_dir):
-    from marquee.operators.ranking import RANK_ORDER, top_n, with_rank
+    from marquee.operators.ranking import rank_order, top_n, with_rank
     from marquee.plans.top_movies import ranked_candidates
 
     best = top_n(ranked_candidates(movies(spark, data_dir), ratings(spark, data_dir)), 10)
-    return with_rank(best, RANK_ORDER, "rank")
+    return with_rank(best, rank_order(), "rank")
 
 
 def sink_csv(spark, data_dir):

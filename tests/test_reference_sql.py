@@ -1,0 +1,39 @@
+"""Every job with reference SQL returns the same rows as the SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from marquee import runs
+from marquee.sql import reference_sql
+from tests.comparison import diff, duckdb_rows, spark_rows
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    import os
+
+    if not os.path.exists(f"{data_dir}/ratings.parquet"):
+        pytest.skip(f"no tables in {data_dir}")
+    cols, expected = duckdb_rows(data_dir, SQL[name])
+    df = getattr(runs, name)(spark, data_dir)
+    assert df.columns == cols
+    problem = diff(spark_rows(df), expected)
+    assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ["top_movies", "ranked_movies", "order_movies", "rating_histogram"])
+def test_row_order(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    _, expected = duckdb_rows(data_dir, SQL[name] + ("" if "ORDER BY" in SQL[name].splitlines()[-1] else ""))
+    got = spark_rows(getattr(runs, name)(spark, data_dir))
+    if name == "order_movies":
+        got = sorted(got)
+        expected = sorted(expected)
+    assert diff(got, expected) is None
+    if name in ("top_movies", "rating_histogram"):
+        assert [r[0] for r in got] == [r[0] for r in expected]
