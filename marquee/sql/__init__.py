@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what queries return.
+"""Result SQL (DuckDB dialect) stating what queries return.
 
 Each ``<query>.sql`` file reads the tables as views named ``movies``,
 ``ratings``, ``movie_files``, ``rating_files`` and ``run_requests``, and
@@ -13,6 +13,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> SQL text, for every .sql file in this folder."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

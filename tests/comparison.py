@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows as multisets, with float tolerance."""
+"""Compare a Spark result with expected rows as multisets, with float tolerance."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ TABLES = ("movies", "ratings", "movie_files", "rating_files", "run_requests")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the tables of ``data_dir`` registered as views."""
+    """Run result SQL over the tables of ``data_dir`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -39,16 +39,16 @@ def normalise(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def diff(spark_rows, ref_rows, digits: int = 9, show: int = 5) -> str | None:
+def diff(spark_rows, expected_rows, digits: int = 9, show: int = 5) -> str | None:
     """None when the multisets agree to ``digits`` significant digits, else a report."""
-    a, b = normalise(spark_rows, digits), normalise(ref_rows, digits)
+    a, b = normalise(spark_rows, digits), normalise(expected_rows, digits)
     if a == b:
         return None
     only_a = list((a - b).elements())[:show]
     only_b = list((b - a).elements())[:show]
     return (
-        f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
-        f"  only in spark: {only_a}\n  only in reference: {only_b}"
+        f"spark {sum(a.values())} rows, SQL {sum(b.values())} rows\n"
+        f"  only in spark: {only_a}\n  only in SQL result: {only_b}"
     )
 
 

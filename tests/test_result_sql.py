@@ -1,19 +1,19 @@
-"""Every job with reference SQL returns the same rows as the SQL states."""
+"""Every job with result SQL returns the same rows as the SQL states."""
 
 from __future__ import annotations
 
 import pytest
 
 from marquee import runs
-from marquee.sql import reference_sql
+from marquee.sql import result_sql
 from tests.comparison import diff, duckdb_rows, spark_rows
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference(spark, data_root, folder, name):
+def test_matches_result_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     import os
 
