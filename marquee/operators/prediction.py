@@ -20,11 +20,14 @@ MAX_PREDICTION = 5.0
 def is_test_row() -> Column:
     """Held-out rows: user_id * 31 + movie_id is a multiple of 10.
 
-    Decimal arithmetic, so large ids cannot overflow.  Repeats of a
+    Computed on residues mod 10 (pmod(user_id, 10) * 31 + pmod(movie_id, 10)),
+    which is congruent to the full sum, so large or negative ids neither
+    overflow nor leave 64-bit integer arithmetic.  Repeats of a
     (user, movie) pair always fall on the same side.
     """
-    key = F.col("user_id").cast("decimal(38,0)") * F.lit(31) + F.col("movie_id").cast("decimal(38,0)")
-    return (key % F.lit(10)) == F.lit(0)
+    ten = F.lit(10)
+    key = F.pmod(F.col("user_id"), ten) * F.lit(31) + F.pmod(F.col("movie_id"), ten)
+    return F.pmod(key, ten) == F.lit(0)
 
 
 def split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +68,7 @@ def mean_baseline(ratings: DataFrame) -> DataFrame:
 
 
 def fit_biases(
-    train: DataFrame, reg_movie: float = 10.0, reg_user: float = 5.0, rounds: int = 3
+    train: DataFrame, reg_movie: float = 10.0, reg_user: float = 5.0, rounds: int = 2
 ) -> tuple[float, DataFrame, DataFrame]:
     """Fit rating ~ mu + b_user + b_movie with damped means, alternating.
 
