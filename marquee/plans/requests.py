@@ -104,7 +104,8 @@ def answer_requests(
 
     ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
     The distinct thresholds and the largest top_n are the only values that
-    reach the driver; their number is checked against ``max_requests``.
+    reach the driver; the number of valid requests is checked against
+    ``max_requests``, which bounds the broadcast request table.
     """
     verdicts = validate_requests(requests).where("valid").select("request_id")
     valid = (
@@ -142,8 +143,11 @@ def answer_requests(
     )
     t_index = F.array_position(bounds, F.col("min_rating")).cast("int")
     req = valid.withColumn("t_idx", t_index)
+    # The request table is at most ``max_requests`` rows (checked above), so it
+    # is broadcast: a join keyed by a handful of threshold indexes would
+    # otherwise send each threshold's statistics of every movie to one task.
     qualifying = (
-        per_threshold.join(req, "t_idx")
+        per_threshold.join(F.broadcast(req), "t_idx")
         .where(F.col("count") >= F.col("min_count"))
         .join(movies.select("movie_id", "title"), "movie_id")
     )
