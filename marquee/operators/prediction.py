@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_k_per_group
+from marquee.storage import checkpoint
 
 MIN_PREDICTION = 0.5
 MAX_PREDICTION = 5.0
@@ -86,14 +87,14 @@ def fit_biases(
                 F.sum(F.col("rating") - F.lit(mu) - F.coalesce("b_u", F.lit(0.0)))
                 / (F.count(F.lit(1)) + F.lit(reg_movie))
             ).alias("b_i")
-        ).checkpoint(eager=True)
+        ).transform(checkpoint)
         with_i = train.join(movie_b, "movie_id", "left")
         user_b = with_i.groupBy("user_id").agg(
             (
                 F.sum(F.col("rating") - F.lit(mu) - F.coalesce("b_i", F.lit(0.0)))
                 / (F.count(F.lit(1)) + F.lit(reg_user))
             ).alias("b_u")
-        ).checkpoint(eager=True)
+        ).transform(checkpoint)
         users = user_b
     return mu, movie_b, user_b
 

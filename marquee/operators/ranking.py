@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.storage import checkpoint
+
 def rank_order() -> tuple[Column, ...]:
     """Average descending, then title by code point, then movie id.
 
@@ -81,7 +83,7 @@ def global_positions(
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = tagged.transform(checkpoint)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.storage import checkpoint
+
 # HLL sketch size: 2**14 registers, about 0.8% relative standard error.  Small
 # cardinalities are kept as an exact list of hashed coupons inside the sketch.
 HLL_LG_K = 14
@@ -64,7 +66,7 @@ def misra_gries_merge(summary: DataFrame, batch_counts: DataFrame, k: int) -> Da
         .groupBy("movie_id")
         .agg(F.sum("est_count").cast("bigint").alias("est_count"))
     )
-    merged = merged.checkpoint(eager=True)
+    merged = merged.transform(checkpoint)
     cut = (
         merged.orderBy(F.col("est_count").desc()).limit(k + 1).agg(
             F.count(F.lit(1)).alias("n"), F.min("est_count").alias("m")

@@ -22,6 +22,7 @@ from marquee.sources.line_tables import (
     scan_movie_lines,
     scan_rating_lines,
 )
+from marquee.storage import checkpoint
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,7 +59,7 @@ def ingest_rating_files(lines: DataFrame, store: str) -> dict[str, int]:
     ledger = _read_or_none(spark, f"{store}/ledger")
     batch = _next_number(ledger, "batch")
     new = lines if ledger is None else lines.join(ledger.select("file"), "file", "left_anti")
-    headers = file_headers(new, "ratings").checkpoint(eager=True)
+    headers = file_headers(new, "ratings").transform(checkpoint)
     files = headers.count()
     if files == 0:
         return {"batch": batch - 1, "files": 0}
@@ -67,7 +68,7 @@ def ingest_rating_files(lines: DataFrame, store: str) -> dict[str, int]:
     parsed = scan_rating_lines(trusted, keep=("file", "line_no", "line")).withColumn(
         "reason", v.rating_reason()
     )
-    parsed = parsed.checkpoint(eager=True)
+    parsed = parsed.transform(checkpoint)
     part = f"batch={batch}"
     v.check_rating_columns(parsed)
     (
@@ -150,7 +151,7 @@ def upsert_movie_files(lines: DataFrame, store: str) -> int:
         new = lines.join(applied.select("file"), "file", "left_anti")
     else:
         new = lines
-    headers = file_headers(new, "movies").checkpoint(eager=True)
+    headers = file_headers(new, "movies").transform(checkpoint)
     if headers.count() == 0:
         return version - 1
 

@@ -28,6 +28,7 @@ from marquee.plans.top_movies import ranked_candidates
 from marquee.sources.csv_files import read_movies_csv, read_ratings_csv
 from marquee.sources.schemas import MOVIES, RATINGS, RAW_MOVIES_CSV, RAW_RATINGS_CSV
 from marquee.sources.sinks import write_csv, write_jsonl
+from marquee.storage import checkpoint
 
 RESULT_SCHEMA = "title string, count bigint, average double"
 
@@ -100,7 +101,7 @@ def run_top_movies_job(
     best = top_n(
         ranked_candidates(movies.clean, ratings.clean, min_rating, min_count), top_n_rows
     )
-    ranked = with_rank(best, rank_order(), "rank").checkpoint(eager=True)
+    ranked = with_rank(best, rank_order(), "rank").transform(checkpoint)
     if ranked.isEmpty():
         if movies.clean.isEmpty():
             message = "No valid movies loaded"

@@ -36,5 +36,16 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def checkpoint(df):
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint in the shared folder.
+
+    Writing a checkpoint runs the plan once more after the job that
+    materialises it, so the rows are cached for the write and released
+    once the checkpoint files exist.  If an executor holding cached blocks
+    is lost meanwhile, Spark recomputes those blocks from the plan; the
+    returned frame reads only the checkpoint files.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
