@@ -157,3 +157,126 @@ def answer_requests(
     return ranked.where(F.col("rank") <= F.col("top_n")).select(
         "request_id", "rank", "title", "count", "average"
     )
+
+
+# Stage messages of an empty answer, in the order the stages run.
+NO_VALID_MOVIES = "No valid movies loaded"
+NO_VALID_RATINGS = "No valid ratings loaded"
+NO_MOVIES_MEET_CRITERIA = "No movies meet criteria"
+
+
+def _inside(root: str, relative: str) -> str | None:
+    """``root``/``relative`` when ``relative`` stays inside ``root``, else None."""
+    parts = relative.split("/")
+    if relative.startswith("/") or ".." in parts or "://" in relative:
+        return None
+    return f"{root.rstrip('/')}/{relative.strip('/')}"
+
+
+def request_status(
+    requests: DataFrame, answers: DataFrame, movies: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """One row per distinct request: request_id, output_path, status, message.
+
+    status is 'answered', 'invalid' (message: the parameter check report) or
+    'empty' (message: the first empty stage, as a single run reports it:
+    no valid movies, no valid ratings, no rating at or above min_rating --
+    which includes a NaN min_rating -- or no movie meeting the criteria).
+    """
+    verdicts = validate_requests(requests)
+    params = requests.dropDuplicates(["request_id"]).select("request_id", "output_path", "min_rating")
+    answered = answers.select("request_id").distinct().withColumn("_answered", F.lit(True))
+    m = movies.agg(F.count(F.lit(1)).alias("_movies"))
+    r = ratings.agg(F.count(F.lit(1)).alias("_ratings"), F.max("rating").alias("_top"))
+    # Both summaries are single rows: the cross product is one row.
+    totals = m.crossJoin(r)
+    mr = F.col("min_rating")
+    empty_message = (
+        F.when(F.col("_movies") == 0, F.lit(NO_VALID_MOVIES))
+        .when(F.col("_ratings") == 0, F.lit(NO_VALID_RATINGS))
+        .when(
+            F.isnan(mr) | (mr > F.col("_top")),
+            F.concat(F.lit("No ratings >= "), mr.cast("string"), F.lit(" found")),
+        )
+        .otherwise(F.lit(NO_MOVIES_MEET_CRITERIA))
+    )
+    return (
+        verdicts.join(params, "request_id")
+        .join(answered, "request_id", "left")
+        .join(F.broadcast(totals))
+        .select(
+            "request_id",
+            "output_path",
+            F.when(~F.col("valid"), F.lit("invalid"))
+            .when(F.col("_answered").isNotNull(), F.lit("answered"))
+            .otherwise(F.lit("empty"))
+            .alias("status"),
+            F.when(~F.col("valid"), F.col("message"))
+            .when(F.col("_answered").isNull(), empty_message)
+            .alias("message"),
+        )
+    )
+
+
+def publish_answers(
+    answers: DataFrame,
+    requests: DataFrame,
+    movies: DataFrame,
+    ratings: DataFrame,
+    output_root: str,
+    max_requests: int = 100000,
+    parallel_writes: int = 8,
+) -> DataFrame:
+    """Write all answers, each answered request's files and every request's status.
+
+    All ranked rows go once to ``<output_root>/answers`` (Parquet), which the
+    later steps read instead of recomputing the ranking.  Rows of request
+    ``r`` then go to ``<output_root>/<output_path>/top_movies.csv`` (one headed
+    CSV file in rank order) and ``.../top_movies.json`` (JSON Lines),
+    replacing earlier output there.  An output path that would leave
+    ``output_root`` (absolute, ``..`` or a URL) is not written and its request
+    is recorded as 'refused'.  The status of every request (see
+    ``request_status``) goes to ``<output_root>/request_status``; the stored
+    answers are returned.
+
+    Each request is one small write of at most top_n rows; the writes are
+    submitted from a few threads so they overlap.  Only request ids and
+    output paths (at most ``max_requests``) reach the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from marquee.sources.sinks import write_csv, write_jsonl
+
+    spark = answers.sparkSession
+    root = output_root.rstrip("/")
+    answers.write.mode("overwrite").parquet(f"{root}/answers")
+    stored = spark.read.parquet(f"{root}/answers")
+    status = request_status(requests, stored, movies, ratings)
+    targets = status.where(F.col("status") == "answered").select("request_id", "output_path").collect()
+    if len(targets) > max_requests:
+        raise ValueError(f"{len(targets)} answered requests exceed the limit of {max_requests}")
+    refused = []
+
+    def write(target) -> None:
+        folder = _inside(root, target["output_path"])
+        if folder is None:
+            refused.append(target["request_id"])
+            return
+        rows = stored.where(F.col("request_id") == F.lit(target["request_id"]))
+        write_csv(rows, f"{folder}/top_movies.csv")
+        write_jsonl(rows, f"{folder}/top_movies.json")
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel_writes))) as pool:
+        list(pool.map(write, targets))
+
+    refused_ids = spark.createDataFrame([(int(i),) for i in refused], "request_id bigint")
+    recorded = status.join(refused_ids.withColumn("_refused", F.lit(True)), "request_id", "left").select(
+        "request_id",
+        "output_path",
+        F.when(F.col("_refused"), F.lit("refused")).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("_refused"), F.lit("Output path leaves the output folder"))
+        .otherwise(F.col("message"))
+        .alias("message"),
+    )
+    recorded.write.mode("overwrite").parquet(f"{root}/request_status")
+    return stored

@@ -331,12 +331,20 @@ def validate_run_requests(spark, data_dir):
 
 
 def top_movies_per_request(spark, data_dir):
-    """Every valid request answered in one job; see plans.requests."""
-    from marquee.plans.requests import answer_requests
+    """Every valid request answered in one job; see plans.requests.
 
-    return answer_requests(
-        table(spark, data_dir, "run_requests"), movies(spark, data_dir), ratings(spark, data_dir)
-    )
+    Each answered request's rows are also written under its output path
+    (relative to a job folder in the shared storage), and the status of every
+    request is recorded there; the returned frame holds the ranked rows.
+    """
+    from marquee.plans.requests import answer_requests, publish_answers
+    from marquee.storage import job_folder
+
+    requests = table(spark, data_dir, "run_requests")
+    m, r = movies(spark, data_dir), ratings(spark, data_dir)
+    answers = answer_requests(requests, m, r)
+    out = job_folder(spark, "top_movies_per_request", data_dir)
+    return publish_answers(answers, requests, m, r, out)
 
 
 # --- incremental and published tables ---------------------------------------------------
