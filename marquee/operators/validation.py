@@ -227,7 +227,7 @@ class ValidatedLoad:
 
     ``clean`` holds the valid rows in clean form and ``rejected`` every other
     row with its reason.  ``counts()`` computes total, valid and failed rows on
-    demand in one pass.  When the input could not be read, ``error`` carries the
+    demand in one pass; ``rating_histogram()`` counts valid ratings per value.  When the input could not be read, ``error`` carries the
     message, both frames are empty and the failed count is 2**63 - 1.
     """
 
@@ -249,6 +249,16 @@ class ValidatedLoad:
                 self._counts = (row["total"], row["valid"], row["failed"])
         return self._counts
 
+    def rating_histogram(self) -> DataFrame:
+        """Valid rows per distinct rating value, ascending (ratings loads only)."""
+        if "rating" not in self.clean.columns:
+            raise ValueError("a rating histogram needs a ratings load")
+        return (
+            self.clean.groupBy("rating")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .orderBy("rating")
+        )
+
     def counts_frame(self) -> DataFrame:
         """The counts as a one-row DataFrame (source, total, valid, failed)."""
         if self.error is not None:

@@ -112,3 +112,10 @@ def test_validated_load_counts(spark):
     load = v.validate_movies(df)
     assert load.counts() == (3, 1, 2)
     assert math.isclose(load.counts_frame().first()["failed"], 2)
+
+
+def test_validated_ratings_offer_a_histogram(spark):
+    rows = [(1, 1, 4.0, 1), (2, 1, 4.0, 1), (3, 1, 3.8, 1), (4, 1, 9.0, 1), (5, 1, float("nan"), 1)]
+    load = v.validate_ratings(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint"))
+    assert [(r.rating, r["count"]) for r in load.rating_histogram().collect()] == [(3.8, 1), (4.0, 2)]
+    assert load.counts() == (5, 3, 2)
