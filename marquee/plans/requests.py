@@ -266,8 +266,14 @@ def publish_answers(
         write_csv(rows, f"{folder}/top_movies.csv")
         write_jsonl(rows, f"{folder}/top_movies.json")
 
-    with ThreadPoolExecutor(max_workers=max(1, int(parallel_writes))) as pool:
-        list(pool.map(write, targets))
+    # The answers are a few rows per request: held in memory while the
+    # per-request writes read them, then released.
+    stored.persist()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, int(parallel_writes))) as pool:
+            list(pool.map(write, targets))
+    finally:
+        stored.unpersist()
 
     refused_ids = spark.createDataFrame([(int(i),) for i in refused], "request_id bigint")
     recorded = status.join(refused_ids.withColumn("_refused", F.lit(True)), "request_id", "left").select(
