@@ -34,3 +34,11 @@ def rated_year(ts) -> Column:
     # Work on dates, not timestamps, so the session time zone plays no part.
     days = F.floor(t / F.lit(SECONDS_PER_DAY)).cast("int")
     return F.when(in_range, F.year(F.date_from_unix_date(days))).cast("int")
+
+
+def rated_month(ts) -> Column:
+    """First day of the UTC calendar month of ts, null outside years 1..9999."""
+    t = _col(ts)
+    in_range = t.between(F.lit(FIRST_SECOND_OF_YEAR_1), F.lit(LAST_SECOND_OF_YEAR_9999))
+    days = F.floor(t / F.lit(SECONDS_PER_DAY)).cast("int")
+    return F.when(in_range, F.trunc(F.date_from_unix_date(days), "month"))

@@ -207,6 +207,12 @@ def unrated_movies(spark, data_dir):
     return catalogue.unrated_movies(movies(spark, data_dir), ratings(spark, data_dir))
 
 
+def user_genre_affinity(spark, data_dir):
+    return catalogue.user_genre_affinity(
+        catalogue.genre_sets(movies(spark, data_dir)), ratings(spark, data_dir)
+    )
+
+
 def orphan_ratings(spark, data_dir):
     return catalogue.orphan_ratings(ratings(spark, data_dir), movies(spark, data_dir))
 
@@ -234,6 +240,10 @@ def latest_rating_per_pair(spark, data_dir):
     return activity.latest_rating_per_pair(ratings(spark, data_dir))
 
 
+def monthly_movie_trend(spark, data_dir):
+    return activity.monthly_movie_trend(ratings(spark, data_dir))
+
+
 def trailing_movie_average(spark, data_dir):
     return activity.trailing_movie_average(ratings(spark, data_dir), 30)
 
