@@ -281,12 +281,14 @@ def publish_by_year(ratings: DataFrame, path: str) -> DataFrame:
     """Write clean ratings as Parquet partitioned by ``rated_year``; read them back.
 
     Dynamic partition overwrite: a rerun replaces exactly the years it
-    writes, and running twice gives the same table.  Rows are clustered by
-    year before the write so each task writes few files.
+    writes, and running twice gives the same table.  Rows are rebalanced by
+    year before the write, so each task writes few files; adaptive execution
+    splits a year that holds a large share of the rows into several
+    advisory-sized tasks instead of one.
     """
     out = ratings.withColumn("rated_year", rated_year("ts"))
     (
-        out.repartition("rated_year")
+        out.hint("rebalance", "rated_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("rated_year")
