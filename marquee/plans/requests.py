@@ -107,10 +107,10 @@ def answer_requests(
     reach the driver; the number of valid requests is checked against
     ``max_requests``, which bounds the broadcast request table.
     """
-    verdicts = validate_requests(requests).where("valid").select("request_id")
+    checked = validate_requests(requests).where("valid").select("request_id")
     valid = (
         requests.dropDuplicates(["request_id"])
-        .join(verdicts, "request_id", "left_semi")
+        .join(checked, "request_id", "left_semi")
         .where(~F.isnan("min_rating"))
         .select("request_id", "min_rating", "min_count", "top_n")
     )
@@ -183,7 +183,7 @@ def request_status(
     no valid movies, no valid ratings, no rating at or above min_rating --
     which includes a NaN min_rating -- or no movie meeting the criteria).
     """
-    verdicts = validate_requests(requests)
+    checked = validate_requests(requests)
     params = requests.dropDuplicates(["request_id"]).select("request_id", "output_path", "min_rating")
     answered = answers.select("request_id").distinct().withColumn("_answered", F.lit(True))
     m = movies.agg(F.count(F.lit(1)).alias("_movies"))
@@ -201,7 +201,7 @@ def request_status(
         .otherwise(F.lit(NO_MOVIES_MEET_CRITERIA))
     )
     return (
-        verdicts.join(params, "request_id")
+        checked.join(params, "request_id")
         .join(answered, "request_id", "left")
         .join(F.broadcast(totals))
         .select(
