@@ -265,6 +265,22 @@ def scan_checked_header(spark, data_dir):
     )
 
 
+def catalogue_history(spark, data_dir):
+    """Accepted lines of delivered movie files (header checked) and what each changed."""
+    from marquee.functions.text import split_genres, strip_control
+
+    lines = line_tables.checked_lines(table(spark, data_dir, "movie_files"), "movies")
+    parsed = line_tables.scan_movie_lines(lines, keep=("file", "line_no"))
+    kept = parsed.where(v.movie_is_valid()).select(
+        F.col("movie_id").cast("bigint").alias("movie_id"),
+        strip_control("title").alias("title"),
+        split_genres("genres").alias("genres"),
+        "file",
+        "line_no",
+    )
+    return catalogue.catalogue_history(kept)
+
+
 def load_movies_validated(spark, data_dir):
     raw = line_tables.scan_movie_lines(table(spark, data_dir, "movie_files"))
     return v.validate_movies(raw).clean
