@@ -55,7 +55,9 @@ def top_k_per_group(
 
     A row_number window filtered by a constant is planned with a partial
     WindowGroupLimit before the shuffle, so each task sends at most ``k`` rows
-    per group and a hot group never gathers all its rows in one task.
+    per group and a hot group never gathers all its rows in one task.  Spark
+    inserts that partial limit for ``k`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from marquee import runs
-
-
 import contextlib
 import io
+import re
+
+from marquee import runs
 
 
 def _formatted(df) -> str:
@@ -36,3 +36,16 @@ def test_top_k_per_group_limits_before_shuffle(spark, data_root):
 def test_distinct_count_is_split_by_user(spark, data_root):
     text = _formatted(runs.distinct_raters(spark, f"{data_root}/sf0.001"))
     assert "hashpartitioning(movie_id#" in text and "user_id" in text
+
+
+def test_pair_join_is_keyed_by_user_and_block_pair(spark, data_root):
+    text = _formatted(runs.similar_movie_pairs(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, block_a#\d+, block_b#\d+", text)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", text)
+
+
+def test_trailing_window_groups_are_bounded(spark, data_root):
+    text = _formatted(runs.trailing_movie_average(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"hashpartitioning\(movie_id#\d+L?, bucket#\d+L?, \d+\)", text)
+    assert re.search(r"windowspecdefinition\(movie_id#\d+L?, bucket#\d+L?, day#\d+L? ASC", text)
+    assert "specifiedwindowframe(RangeFrame, -29, currentrow$())" in text
