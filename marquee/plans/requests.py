@@ -186,16 +186,16 @@ def request_status(
     checked = validate_requests(requests)
     params = requests.dropDuplicates(["request_id"]).select("request_id", "output_path", "min_rating")
     answered = answers.select("request_id").distinct().withColumn("_answered", F.lit(True))
-    m = movies.agg(F.count(F.lit(1)).alias("_movies"))
-    r = ratings.agg(F.count(F.lit(1)).alias("_ratings"), F.max("rating").alias("_top"))
-    # Both summaries are single rows: the cross product is one row.
-    totals = m.crossJoin(r)
+    # Two one-row summaries, read as plain values.
+    n_movies = movies.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    r = ratings.agg(F.count(F.lit(1)).alias("n"), F.max("rating").alias("top")).first()
     mr = F.col("min_rating")
+    no_rating_reaches = F.isnan(mr) if r["top"] is None else F.isnan(mr) | (mr > F.lit(float(r["top"])))
     empty_message = (
-        F.when(F.col("_movies") == 0, F.lit(NO_VALID_MOVIES))
-        .when(F.col("_ratings") == 0, F.lit(NO_VALID_RATINGS))
+        F.when(F.lit(n_movies == 0), F.lit(NO_VALID_MOVIES))
+        .when(F.lit(r["n"] == 0), F.lit(NO_VALID_RATINGS))
         .when(
-            F.isnan(mr) | (mr > F.col("_top")),
+            no_rating_reaches,
             F.concat(F.lit("No ratings >= "), mr.cast("string"), F.lit(" found")),
         )
         .otherwise(F.lit(NO_MOVIES_MEET_CRITERIA))
@@ -203,7 +203,6 @@ def request_status(
     return (
         checked.join(params, "request_id")
         .join(answered, "request_id", "left")
-        .join(F.broadcast(totals))
         .select(
             "request_id",
             "output_path",
