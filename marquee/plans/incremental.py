@@ -213,10 +213,13 @@ def merge_rating_batches(
     """Fold clean ratings into per-movie (count, rating_sum) by yearly batches.
 
     Batches are ``floor(ts / 31556952)`` (mean Gregorian years since 1970),
-    merged oldest first.  Pending batches, those not yet recorded in the
-    committed ``applied`` list, are grouped into at most ``max_commits``
-    consecutive runs; each run aggregates its batches in one job, adds them to
-    the statistics, writes ``stats/v=N`` and ``applied/v=N`` and then a row in
+    merged oldest first.  The ratings of all pending batches (those not yet
+    recorded in the committed ``applied`` list) are read once and folded into
+    per-(batch, movie) count and sum, written to ``staging/v=N``; that table
+    has at most batches x movies rows, whatever the number of ratings.
+    Pending batches are then grouped into at most ``max_commits`` consecutive
+    runs; each run adds its batches' rows from the staging table to the
+    statistics, writes ``stats/v=N`` and ``applied/v=N`` and then a row in
     ``commits``.  A batch already applied is skipped, so re-merging changes
     nothing and a restart resumes with the first unmerged batch.  Only the
     list of pending batch numbers reaches the driver.  Returns the number of
@@ -230,18 +233,23 @@ def merge_rating_batches(
     if commits is not None:
         applied = spark.read.parquet(f"{store}/applied/v={version - 1}")
         done = {r["batch"] for r in applied.collect()}
-    pending = sorted(
-        r["_batch"] for r in tagged.select("_batch").distinct().collect() if r["_batch"] not in done
+    fresh = tagged if not done else tagged.where(~F.col("_batch").isin(sorted(done)))
+    staging = f"{store}/staging/v={version}"
+    (
+        fresh.groupBy("_batch", "movie_id")
+        .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
+        .write.mode("overwrite")
+        .parquet(staging)
     )
+    per_batch = spark.read.parquet(staging)
+    pending = sorted(r["_batch"] for r in per_batch.select("_batch").distinct().collect())
     if not pending:
         return 0
     size = -(-len(pending) // max_commits)
     for start in range(0, len(pending), size):
         chunk = pending[start : start + size]
-        batch_stats = (
-            tagged.where(F.col("_batch").isin(chunk))
-            .groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
+        batch_stats = per_batch.where(F.col("_batch").isin(chunk)).select(
+            "movie_id", "count", "rating_sum"
         )
         current = current_stats(spark, store).select("movie_id", "count", "rating_sum")
         merged = (
