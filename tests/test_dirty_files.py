@@ -20,6 +20,7 @@ def _file(folder: str, name: str, lines: list[str]) -> str:
 MOVIE_HEADER = "movieId,title,genres"
 RATING_HEADER = "userId,movieId,rating,timestamp"
 
+# Made-up CSV lines for the test; many are malformed on purpose.
 CASES = [
     (
         "movies",

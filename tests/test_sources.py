@@ -24,6 +24,7 @@ def _lines_table(spark, files: dict[str, list[str]]):
     return spark.createDataFrame(rows, "file string, line_no int, line string")
 
 
+# Made-up delivered lines for the test; several are malformed on purpose.
 MOVIE_LINES = [
     "movieId,title,genres",
     '1,"A, The",x',
