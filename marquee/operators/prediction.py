@@ -78,10 +78,13 @@ def fit_biases(
     user biases).
     """
     mu = _scalar(train, "rating")
-    users = train.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
     movie_b = user_b = None
     for _ in range(rounds):
-        with_u = train.join(users, "user_id", "left")
+        # User biases start at zero, so the first round needs no join.
+        if user_b is None:
+            with_u = train.withColumn("b_u", F.lit(0.0))
+        else:
+            with_u = train.join(user_b, "user_id", "left")
         movie_b = with_u.groupBy("movie_id").agg(
             (
                 F.sum(F.col("rating") - F.lit(mu) - F.coalesce("b_u", F.lit(0.0)))
@@ -95,7 +98,6 @@ def fit_biases(
                 / (F.count(F.lit(1)) + F.lit(reg_user))
             ).alias("b_u")
         ).transform(checkpoint)
-        users = user_b
     return mu, movie_b, user_b
 
 
