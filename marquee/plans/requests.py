@@ -166,11 +166,17 @@ NO_MOVIES_MEET_CRITERIA = "No movies meet criteria"
 
 
 def _inside(root: str, relative: str) -> str | None:
-    """``root``/``relative`` when ``relative`` stays inside ``root``, else None."""
-    parts = relative.split("/")
-    if relative.startswith("/") or ".." in parts or "://" in relative:
+    """``root``/``relative`` when ``relative`` stays inside ``root``, else None.
+
+    Absolute paths, URLs and components starting with '.' or '_' (which
+    include '..' and the job's own ``_state`` folder) are refused.
+    """
+    parts = [p for p in relative.split("/") if p]
+    if relative.startswith("/") or "://" in relative or not parts:
+        return None
+    if any(p.startswith((".", "_")) for p in parts):
         return None
-    return f"{root.rstrip('/')}/{relative.strip('/')}"
+    return f"{root.rstrip('/')}/{'/'.join(parts)}"
 
 
 def request_status(
@@ -228,15 +234,16 @@ def publish_answers(
 ) -> DataFrame:
     """Write all answers, each answered request's files and every request's status.
 
-    All ranked rows go once to ``<output_root>/answers`` (Parquet), which the
-    later steps read instead of recomputing the ranking.  Rows of request
+    All ranked rows go once to ``<output_root>/_state/answers`` (Parquet),
+    which the later steps read instead of recomputing the ranking.  Rows of request
     ``r`` then go to ``<output_root>/<output_path>/top_movies.csv`` (one headed
     CSV file in rank order) and ``.../top_movies.json`` (JSON Lines),
     replacing earlier output there.  An output path that would leave
-    ``output_root`` (absolute, ``..`` or a URL) is not written and its request
-    is recorded as 'refused'.  The status of every request (see
-    ``request_status``) goes to ``<output_root>/request_status``; the stored
-    answers are returned.
+    ``output_root`` or reach the job's own folder (absolute, a URL, or a
+    component starting with '.' or '_') is not written and its request is
+    recorded as 'refused'.  The status of every request (see
+    ``request_status``) goes to ``<output_root>/_state/request_status``; the
+    stored answers are returned.
 
     Each request is one small write of at most top_n rows; the writes are
     submitted from a few threads so they overlap.  Only request ids and
@@ -248,8 +255,9 @@ def publish_answers(
 
     spark = answers.sparkSession
     root = output_root.rstrip("/")
-    answers.write.mode("overwrite").parquet(f"{root}/answers")
-    stored = spark.read.parquet(f"{root}/answers")
+    state = f"{root}/_state"
+    answers.write.mode("overwrite").parquet(f"{state}/answers")
+    stored = spark.read.parquet(f"{state}/answers")
     status = request_status(requests, stored, movies, ratings)
     targets = status.where(F.col("status") == "answered").select("request_id", "output_path").collect()
     if len(targets) > max_requests:
@@ -279,9 +287,9 @@ def publish_answers(
         "request_id",
         "output_path",
         F.when(F.col("_refused"), F.lit("refused")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("_refused"), F.lit("Output path leaves the output folder"))
+        F.when(F.col("_refused"), F.lit("Output path is outside the output folder"))
         .otherwise(F.col("message"))
         .alias("message"),
     )
-    recorded.write.mode("overwrite").parquet(f"{root}/request_status")
+    recorded.write.mode("overwrite").parquet(f"{state}/request_status")
     return stored

@@ -29,22 +29,24 @@ def test_publish_writes_answers_and_status(spark, scratch):
           (2, TIMESTAMP'2024-01-01', '', 'r.csv', 'out/two', 3.0D, 0L, 2),
           (3, TIMESTAMP'2024-01-01', 'm.csv', 'r.csv', 'out/three', double('NaN'), 1L, 5),
           (4, TIMESTAMP'2024-01-01', 'm.csv', 'r.csv', '../outside', 4.5D, 1L, 5),
-          (5, TIMESTAMP'2024-01-01', 'm.csv', 'r.csv', 'out/five', 4.5D, 9L, 5)
+          (5, TIMESTAMP'2024-01-01', 'm.csv', 'r.csv', 'out/five', 4.5D, 9L, 5),
+          (6, TIMESTAMP'2024-01-01', 'm.csv', 'r.csv', '_state/answers', 3.0D, 1L, 1)
         AS t(request_id, submitted_at, movies_path, ratings_path, output_path, min_rating, min_count, top_n)"""
     )
     answers = answer_requests(requests, movies, ratings)
     stored = publish_answers(answers, requests, movies, ratings, scratch)
     assert sorted((r.request_id, r.rank, r.title) for r in stored.collect()) == [
-        (1, 1, "Beta"), (1, 2, "Alpha"), (4, 1, "Beta"),
+        (1, 1, "Beta"), (1, 2, "Alpha"), (4, 1, "Beta"), (6, 1, "Beta"),
     ]
 
-    status = {r.request_id: (r.status, r.message) for r in spark.read.parquet(f"{scratch}/request_status").collect()}
+    status = {r.request_id: (r.status, r.message) for r in spark.read.parquet(f"{scratch}/_state/request_status").collect()}
     assert status[1] == ("answered", None)
     assert status[2] == (
         "invalid", "Configuration errors: Movies path is required, minCount must be >= 1"
     )
     assert status[3] == ("empty", "No ratings >= NaN found")
     assert status[4][0] == "refused"
+    assert status[6][0] == "refused"
     assert status[5] == ("empty", "No movies meet criteria")
 
     csv_files = glob.glob(f"{scratch}/out/one/top_movies.csv/part-*.csv")
