@@ -240,6 +240,10 @@ def latest_rating_per_pair(spark, data_dir):
     return activity.latest_rating_per_pair(ratings(spark, data_dir))
 
 
+def user_cohort_retention(spark, data_dir):
+    return activity.user_cohort_retention(ratings(spark, data_dir))
+
+
 def movie_launch_velocity(spark, data_dir):
     return activity.movie_launch_velocity(ratings(spark, data_dir), 30)
 
