@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from marquee import runs
@@ -15,8 +17,6 @@ SQL = result_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_result_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
-    import os
-
     if not os.path.exists(f"{data_dir}/ratings.parquet"):
         pytest.skip(f"no tables in {data_dir}")
     cols, expected = duckdb_rows(data_dir, SQL[name])
@@ -26,14 +26,14 @@ def test_matches_result_sql(spark, data_root, folder, name):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("name", ["top_movies", "ranked_movies", "order_movies", "rating_histogram"])
+@pytest.mark.parametrize("name", ["top_movies", "ranked_movies", "rating_histogram"])
 def test_row_order(spark, data_root, name):
+    """Ordered results come back in the order the SQL's ORDER BY gives."""
     data_dir = f"{data_root}/sf0.001"
-    _, expected = duckdb_rows(data_dir, SQL[name] + ("" if "ORDER BY" in SQL[name].splitlines()[-1] else ""))
+    _, expected = duckdb_rows(data_dir, SQL[name])
     got = spark_rows(getattr(runs, name)(spark, data_dir))
-    if name == "order_movies":
+    assert diff(got, expected) is None
+    if name == "ranked_movies":
         got = sorted(got)
         expected = sorted(expected)
-    assert diff(got, expected) is None
-    if name in ("top_movies", "rating_histogram"):
-        assert [r[0] for r in got] == [r[0] for r in expected]
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
