@@ -133,14 +133,17 @@ def recommend_from_neighbours(
 ) -> DataFrame:
     """Item-based collaborative filtering: top-``k`` unrated movies per user.
 
-    ``latest`` holds one rating per (user, movie); ``neighbours`` the top
-    similar movies of each movie (movie_id, other_movie_id, similarity).
-    Candidates are the neighbours of the movies a user rated, so each rated
-    movie contributes a bounded number of candidates and no user is scored
-    against the whole catalogue.  A candidate's score is the
-    similarity-weighted mean of the user's ratings of the movies that led to
-    it.  Movies the user rated and movies missing from the catalogue are
-    removed; the per-user top-k is a window with a constant bound.
+    The model is item-based k-nearest-neighbour filtering: ``neighbours``
+    holds each movie's most similar movies (movie_id, other_movie_id,
+    similarity), the neighbourhood that defines the model.  A movie's score
+    for a user is the similarity-weighted mean of the user's ratings (one
+    per pair, from ``latest``) of the rated movies whose neighbourhood holds
+    it, over positive similarities; a movie in no such neighbourhood has no
+    score under the model.  So scores come from a join of the user's ratings
+    with the neighbour table and a keyed aggregate, never from scoring users
+    against the whole catalogue.  Movies the user rated and movies missing
+    from the catalogue are removed; the per-user top-k is a window with a
+    constant bound.
     """
     pos = neighbours.where(F.col("similarity") > 0)
     cand = (
