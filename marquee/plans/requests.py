@@ -97,15 +97,32 @@ def check_parameters(
     return errors
 
 
+# Valid requests up to which the request table is broadcast; beyond it the
+# requests meet the statistics through a salted shuffle join.
+BROADCAST_REQUESTS = 100_000
+# Distinct thresholds, which become literals of the plan.
+MAX_THRESHOLDS = 10_000
+# Salts per threshold on the shuffle path, spreading each threshold's
+# statistics over many tasks.
+REQUEST_SALTS = 64
+
+
 def answer_requests(
-    requests: DataFrame, movies: DataFrame, ratings: DataFrame, max_requests: int = 100000
+    requests: DataFrame,
+    movies: DataFrame,
+    ratings: DataFrame,
+    broadcast_requests: int = BROADCAST_REQUESTS,
+    salts: int = REQUEST_SALTS,
 ) -> DataFrame:
     """Ranked rows of every valid request: request_id, rank, title, count, average.
 
     ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
-    The distinct thresholds and the largest top_n are the only values that
-    reach the driver; the number of valid requests is checked against
-    ``max_requests``, which bounds the broadcast request table.
+    The distinct thresholds, the largest top_n and the number of valid
+    requests are the only values that reach the driver.  Up to
+    ``broadcast_requests`` valid requests, the request table is broadcast;
+    beyond that, each threshold's statistics are spread over ``salts`` keys
+    and the requests copied to each, so the join still needs no single task
+    per threshold.
     """
     checked = validate_requests(requests).where("valid").select("request_id")
     valid = (
@@ -119,9 +136,9 @@ def answer_requests(
         F.max("top_n").alias("max_top_n"),
         F.count(F.lit(1)).alias("requests"),
     ).first()
-    if summary["requests"] > max_requests:
-        raise ValueError(f"{summary['requests']} requests exceed the limit of {max_requests}")
     thresholds = [float(t) for t in summary["thresholds"] or []]
+    if len(thresholds) > MAX_THRESHOLDS:
+        raise ValueError(f"{len(thresholds)} distinct min_rating values exceed {MAX_THRESHOLDS}")
     if not thresholds:
         schema = "request_id bigint, rank int, title string, count bigint, average double"
         return requests.sparkSession.createDataFrame([], schema)
@@ -143,13 +160,20 @@ def answer_requests(
     )
     t_index = F.array_position(bounds, F.col("min_rating")).cast("int")
     req = valid.withColumn("t_idx", t_index)
-    # The request table is at most ``max_requests`` rows (checked above), so it
-    # is broadcast: a join keyed by a handful of threshold indexes would
-    # otherwise send each threshold's statistics of every movie to one task.
-    qualifying = (
-        per_threshold.join(F.broadcast(req), "t_idx")
-        .where(F.col("count") >= F.col("min_count"))
-        .join(movies.select("movie_id", "title"), "movie_id")
+    # A join keyed by a handful of threshold indexes alone would send each
+    # threshold's statistics of every movie to one task.  A request table of
+    # checked size is broadcast; a larger one meets salted statistics.
+    if summary["requests"] <= broadcast_requests:
+        matched = per_threshold.join(F.broadcast(req), "t_idx")
+    else:
+        n = max(1, int(salts))
+        salted = per_threshold.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(n)))
+        copies = req.withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+        )
+        matched = salted.join(copies, ["t_idx", "_salt"]).drop("_salt")
+    qualifying = matched.where(F.col("count") >= F.col("min_count")).join(
+        movies.select("movie_id", "title"), "movie_id"
     )
     # A constant bound first (cut per task before the shuffle), then each
     # request's own top_n.
