@@ -203,6 +203,11 @@ def _inside(root: str, relative: str) -> str | None:
     return f"{root.rstrip('/')}/{'/'.join(parts)}"
 
 
+def _has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` has a row; stops at the first one found."""
+    return len(df.limit(1).collect()) > 0
+
+
 def request_status(
     requests: DataFrame, answers: DataFrame, movies: DataFrame, ratings: DataFrame
 ) -> DataFrame:
@@ -212,38 +217,53 @@ def request_status(
     'empty' (message: the first empty stage, as a single run reports it:
     no valid movies, no valid ratings, no rating at or above min_rating --
     which includes a NaN min_rating -- or no movie meeting the criteria).
+
+    The stage of an empty request is found with probes that stop at the
+    first matching row (any movie, any rating, any rating at or above each
+    distinct threshold of an empty request), and only when some valid
+    request came back empty; the request rows involved are at most the
+    number of requests.
     """
     checked = validate_requests(requests)
     params = requests.dropDuplicates(["request_id"]).select("request_id", "output_path", "min_rating")
     answered = answers.select("request_id").distinct().withColumn("_answered", F.lit(True))
-    # Two one-row summaries, read as plain values.
-    n_movies = movies.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    r = ratings.agg(F.count(F.lit(1)).alias("n"), F.max("rating").alias("top")).first()
-    mr = F.col("min_rating")
-    no_rating_reaches = F.isnan(mr) if r["top"] is None else F.isnan(mr) | (mr > F.lit(float(r["top"])))
-    empty_message = (
-        F.when(F.lit(n_movies == 0), F.lit(NO_VALID_MOVIES))
-        .when(F.lit(r["n"] == 0), F.lit(NO_VALID_RATINGS))
-        .when(
-            no_rating_reaches,
-            F.concat(F.lit("No ratings >= "), mr.cast("string"), F.lit(" found")),
-        )
-        .otherwise(F.lit(NO_MOVIES_MEET_CRITERIA))
-    )
-    return (
-        checked.join(params, "request_id")
-        .join(answered, "request_id", "left")
-        .select(
-            "request_id",
-            "output_path",
-            F.when(~F.col("valid"), F.lit("invalid"))
-            .when(F.col("_answered").isNotNull(), F.lit("answered"))
-            .otherwise(F.lit("empty"))
-            .alias("status"),
-            F.when(~F.col("valid"), F.col("message"))
-            .when(F.col("_answered").isNull(), empty_message)
-            .alias("message"),
-        )
+    base = checked.join(params, "request_id").join(answered, "request_id", "left")
+    empty = base.where(F.col("valid") & F.col("_answered").isNull()).select("request_id", "min_rating")
+    spark = requests.sparkSession
+    messages = []
+    empty_rows = empty.collect()
+    if empty_rows:
+        if not _has_rows(movies):
+            stage = NO_VALID_MOVIES
+        elif not _has_rows(ratings):
+            stage = NO_VALID_RATINGS
+        else:
+            stage = None
+        reached = {}
+        for row in empty_rows:
+            t = row["min_rating"]
+            if stage is not None:
+                message = stage
+            else:
+                if t not in reached:
+                    reached[t] = not math.isnan(t) and _has_rows(
+                        ratings.where(F.col("rating") >= F.lit(float(t)))
+                    )
+                # The threshold is printed as a double is ('3.0', 'NaN').
+                shown = "NaN" if math.isnan(t) else repr(float(t))
+                message = NO_MOVIES_MEET_CRITERIA if reached[t] else f"No ratings >= {shown} found"
+            messages.append((int(row["request_id"]), message))
+    empty_messages = spark.createDataFrame(messages, "request_id bigint, _empty_message string")
+    return base.join(empty_messages, "request_id", "left").select(
+        "request_id",
+        "output_path",
+        F.when(~F.col("valid"), F.lit("invalid"))
+        .when(F.col("_answered").isNotNull(), F.lit("answered"))
+        .otherwise(F.lit("empty"))
+        .alias("status"),
+        F.when(~F.col("valid"), F.col("message"))
+        .when(F.col("_answered").isNull(), F.col("_empty_message"))
+        .alias("message"),
     )
 
 
