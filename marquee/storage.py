@@ -9,15 +9,19 @@ folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, without a trailing slash."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The configured shared folder, without a trailing slash.
+
+    ``spark.checkpoint.dir`` itself names a folder that outlives the
+    application; the context's checkpoint folder has a new random part in
+    each application, so it serves only sessions without the setting.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -28,8 +32,9 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over ``inputs`` under the shared root.
 
-    The same job over the same inputs in the same application gets the same
-    folder, so a rerun resumes from the state a previous run left there.
+    The same job over the same inputs gets the same folder, also in a later
+    application with the same ``spark.checkpoint.dir``, so a rerun resumes
+    from the state a previous run left there.
     """
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/marquee/{job}-{digest}"
@@ -49,3 +54,16 @@ def checkpoint(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def saved(df):
+    """Write ``df`` once to the shared folder and return the stored table.
+
+    Cuts the lineage like a checkpoint, in compressed columnar files whose
+    exact size Spark knows when it picks a join.  The files stay until the
+    shared folder's retention removes them, as checkpoint files do.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/marquee/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
