@@ -6,10 +6,24 @@ or conversation, or the rows found.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_dedup, line_dedup, mixing, secrets, simhash
+from marquee.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    secrets,
+    simhash,
+    toxicity,
+    warc,
+)
+from marquee.storage import shared_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +78,63 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Lines before, lines dropped and a digest of what stays of each document."""
     kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives and report each as it reads back."""
+    path = f"{shared_root(spark)}/marquee/archives/{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    back = warc.read_archives(spark, path)
+    page = lambda column: F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    revisit = F.col("type") == "revisit"
+    return back.select(
+        page("record_id").alias("page_id"),
+        F.when(revisit, F.col("stated_bytes")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.col("digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.when(revisit, page("refers_to")).alias("refers_to"),
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations and report each as it reads back from its string."""
+    formatted = chat.format_conversations(conversations)
+    back = formatted.select(
+        "conv_id",
+        "formatted",
+        chat.parsed_turns(F.col("formatted")).alias("turns"),
+        chat.loss_text(F.col("formatted"), F.col("loss")).alias("trained"),
+    )
+    told = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def _remainder(divisor: int) -> Column:
+    """Which of ``divisor`` folds a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    net = language_id.fit(docs.where(_remainder(5) != 0))
+    return language_id.identify(docs, net).withColumn("held_out", _remainder(5) == 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from three quarters of the labels."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(_remainder(4) != 2))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id",
+        (_remainder(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
