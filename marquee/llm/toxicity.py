@@ -28,7 +28,7 @@ LABELLED_TEXTS = 20_000
 VOTING_TEXTS = 20_000
 LEXICON_WORDS = 400
 #: Least log-likelihood ratio of a word to become a voter.
-LEAST_EVIDENCE = 20.0
+LEAST_EVIDENCE = 15.0
 #: Insults that vote from the start, however few labels there are.
 SEED_WORDS = ("idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic", "disgusting", "imbecile", "dumb")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -64,7 +64,7 @@ def lexicon(labelled: DataFrame, size: int = LEXICON_WORDS, least: float = LEAST
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     misses = F.col("uses") - F.col("hits")
     evidence = 2 * (part(F.col("hits"), F.col("uses") * base) + part(misses, F.col("uses") * (1 - base)))
-    strong = counts.where((F.length("word") > 1) & (F.col("hits") > 3 * base * F.col("uses"))).where(F.col("hits") > misses)
+    strong = counts.where((F.length("word") > 1) & (F.col("hits") > 3 * base * F.col("uses")) & (F.col("hits") > 4 * misses))
     found = strong.select("word", evidence.alias("evidence")).where(F.col("evidence") >= least)
     best = found.orderBy(F.desc("evidence"), "word").limit(size).collect()
     return sorted({row["word"] for row in best} | set(SEED_WORDS))
@@ -113,7 +113,11 @@ def posterior(voted: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndar
         say = 1 / np.maximum(repeated, 1)
         fire, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
         margin = np.log((mass[0] + 1) / (mass[1] + 1)) + fired @ (say * fire) + (1 - fired) @ (say * silent)
-        chance = np.where(labelled, 0.5 * known + 0.5 / (1 + np.exp(-margin)), 1 / (1 + np.exp(-margin)))
+        if 0 < known[labelled].sum() < labelled.sum():
+            # Labelled texts set the scale, which correlated votes distort.
+            slope, level = train_linear(margin[labelled, None] / margin.std(), known[labelled])
+            margin = slope[0] * margin / margin.std() + level
+        chance = np.where(labelled, known, 1 / (1 + np.exp(-margin)))
     return 1 / (1 + np.exp(-margin))
 
 
