@@ -106,6 +106,8 @@ def posterior(voted: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndar
     for _ in range(rounds):
         mass = chance.sum(), (1 - chance).sum()
         rates = [(weight @ fired + 0.01 * share) / (total + share) for weight, total, share in ((chance, mass[0], 1.0), (1 - chance, mass[1], 0.1))]
+        # Voters are signs of toxicity, so they never speak for the clean class.
+        rates[0] = np.maximum(rates[0], np.minimum(2 * rates[1], 0.99))
         centred = (fired - rates[0]) * np.sqrt(chance)[:, None]
         spread = centred.T @ centred
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
