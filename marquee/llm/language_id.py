@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text import whole_text
+from marquee.llm.text import hashed_sample, whole_text
 
 WINDOW = 256
 WIDTHS = (2, 3, 4, 5)
@@ -135,13 +135,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", lim
     a rerun trains the same network.  Returns nothing where no text has a label.
     """
     text = F.col("text")
-    mark = F.xxhash64("text")
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        text.isNotNull() & F.col("lang").isNotNull() & text.rlike(r"\p{L}")
-    )
-    start = F.pmod(mark, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    sample = rows.select("lang", F.substring(text, start, F.lit(WINDOW)).alias("window"), mark.alias("mark"))
-    sample = sample.orderBy("mark", "lang").limit(limit).toPandas()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    readable = rows.where(text.isNotNull() & text.rlike(r"\p{L}"))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    sample = hashed_sample(readable, limit, "text", "lang", count=rows.count())
+    sample = sample.select("lang", F.substring(text, start, F.lit(WINDOW)).alias("window")).toPandas()
     if not len(sample):
         return None
     return train(np.concatenate([cut(text.encode())[:1] for text in sample["window"]]), sample["lang"].tolist())

@@ -30,3 +30,17 @@ def with_results(docs: DataFrame, results: DataFrame, key: str) -> DataFrame:
     """
     added = [name for name in results.columns if name != key]
     return docs.drop(*added).join(results, key, "left")
+
+
+def hashed_sample(rows: DataFrame, limit: int, *keys: str, count: int | None = None) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``keys``.
+
+    A rerun chooses the same rows, and rows with equal keys count once.  Only
+    about ``limit`` rows leave the reading tasks, however many there are.
+    ``count`` may give the number of rows where it is known.
+    """
+    total = rows.count() if count is None else count
+    bound = F.lit(int(min(1.0, limit / max(total, 1)) * (1 << 53)))
+    marked = rows.withColumn("_mark", F.xxhash64(*keys))
+    chosen = marked.where(F.shiftrightunsigned("_mark", 11) < bound).dropDuplicates(["_mark"])
+    return chosen.orderBy("_mark").limit(limit).drop("_mark")

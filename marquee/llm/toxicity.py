@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text import whole_text
+from marquee.llm.text import hashed_sample, whole_text
 from marquee.storage import saved
 
 #: Texts that models are fitted on at most: labelled ones to find voters, and all.
@@ -150,9 +150,8 @@ def fit(
     samples by a hash of the id, bounded by ``labelled_texts`` and
     ``voting_texts``.  Null labels and texts are left out.
     """
-    marked = lambda rows: rows.withColumn("mark", F.xxhash64("id"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic is not null")
-    known = saved(marked(known).orderBy("mark", "toxic").limit(labelled_texts).drop("mark"))
+    known = saved(hashed_sample(known, labelled_texts, "id"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     labelled = saved(texts.join(known, "id"))
     words = {word: i for i, word in enumerate(lexicon(labelled))}
@@ -162,7 +161,7 @@ def fit(
             counts = votes(batch["text"], words)
             yield pd.DataFrame({"toxic": batch["toxic"].astype("float64"), "votes": list(counts)})
 
-    others = marked(texts.select("id")).orderBy("mark").limit(voting_texts).select("id")
+    others = hashed_sample(docs.select(F.col(id_col).alias("id")), voting_texts, "id")
     unlabelled = texts.join(saved(others), "id").join(known, "id", "left_anti").withColumn("toxic", F.lit(None).cast("int"))
     sample = labelled.select("text", "toxic").unionByName(unlabelled.select("text", "toxic"))
     voted = sample.mapInPandas(vote, "toxic double, votes array<float>").toPandas()
