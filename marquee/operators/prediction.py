@@ -56,7 +56,8 @@ def mean_baseline(ratings: DataFrame) -> DataFrame:
     """
     train, test = split(ratings)
     mu = _scalar(train, "rating")
-    means = train.groupBy("movie_id").agg(F.avg("rating").alias("_movie_mean"))
+    # Stored, so that the join is free to split the ratings of a hot movie.
+    means = train.groupBy("movie_id").agg(F.avg("rating").alias("_movie_mean")).transform(checkpoint)
     scored = test.join(means, "movie_id", "left").withColumn(
         "prediction", F.coalesce(F.col("_movie_mean"), F.lit(mu))
     )
@@ -128,6 +129,10 @@ def predict_held_out(ratings: DataFrame) -> DataFrame:
     )
 
 
+# Similarity without a rating that every recommendation score is averaged with.
+SHRINKAGE = 1.0
+
+
 def recommend_from_neighbours(
     latest: DataFrame, neighbours: DataFrame, movies: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -138,7 +143,10 @@ def recommend_from_neighbours(
     similarity), the neighbourhood that defines the model.  A movie's score
     for a user is the similarity-weighted mean of the user's ratings (one
     per pair, from ``latest``) of the rated movies whose neighbourhood holds
-    it, over positive similarities; a movie in no such neighbourhood has no
+    it, over positive similarities, shrunk towards zero as if ``SHRINKAGE``
+    more similarity had no rating.  So more, and more similar, rated movies
+    raise a score, and a user with one rating gets the movies most similar to
+    the rated one in order.  A movie in no such neighbourhood has no
     score under the model.  So scores come from a join of the user's ratings
     with the neighbour table and a keyed aggregate, never from scoring users
     against the whole catalogue.  Movies the user rated and movies missing
@@ -151,7 +159,7 @@ def recommend_from_neighbours(
         .join(pos, "movie_id")
         .groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
         .agg(
-            (F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("score"),
+            (F.sum(F.col("similarity") * F.col("rating")) / (F.sum("similarity") + F.lit(SHRINKAGE))).alias("score"),
             F.count(F.lit(1)).alias("support"),
         )
     )

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.text import split_genres, strip_control
 from marquee.functions.time import rated_year, year_index
@@ -22,14 +21,7 @@ from marquee.sources.line_tables import (
     scan_movie_lines,
     scan_rating_lines,
 )
-from marquee.storage import checkpoint
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from marquee.storage import checkpoint, read_if_there
 
 
 def _next_number(committed: DataFrame | None, column: str) -> int:
@@ -56,7 +48,7 @@ def ingest_rating_files(lines: DataFrame, store: str) -> dict[str, int]:
     Returns the batch number and the number of new files.
     """
     spark = lines.sparkSession
-    ledger = _read_or_none(spark, f"{store}/ledger")
+    ledger = read_if_there(spark, f"{store}/ledger")
     batch = _next_number(ledger, "batch")
     new = lines if ledger is None else lines.join(ledger.select("file"), "file", "left_anti")
     headers = file_headers(new, "ratings").transform(checkpoint)
@@ -116,8 +108,8 @@ def ingest_rating_files(lines: DataFrame, store: str) -> dict[str, int]:
 
 def ingested_ratings(spark: SparkSession, store: str) -> DataFrame:
     """Kept rows of all committed batches: user_id, movie_id, rating, ts, file."""
-    ledger = _read_or_none(spark, f"{store}/ledger")
-    clean = _read_or_none(spark, f"{store}/clean")
+    ledger = read_if_there(spark, f"{store}/ledger")
+    clean = read_if_there(spark, f"{store}/clean")
     if ledger is None or clean is None:
         return spark.createDataFrame(
             [], "user_id bigint, movie_id bigint, rating double, ts bigint, file string"
@@ -143,9 +135,9 @@ def upsert_movie_files(lines: DataFrame, store: str) -> int:
     Returns the committed version.
     """
     spark = lines.sparkSession
-    commits = _read_or_none(spark, f"{store}/commits")
+    commits = read_if_there(spark, f"{store}/commits")
     version = _next_number(commits, "v")
-    applied = _read_or_none(spark, f"{store}/applied")
+    applied = read_if_there(spark, f"{store}/applied")
     if applied is not None and commits is not None:
         applied = applied.join(commits.select("v"), "v", "left_semi")
         new = lines.join(applied.select("file"), "file", "left_anti")
@@ -194,7 +186,7 @@ def upsert_movie_files(lines: DataFrame, store: str) -> int:
 
 def current_catalogue(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed catalogue: movie_id, title, genres, file, line_no."""
-    commits = _read_or_none(spark, f"{store}/commits")
+    commits = read_if_there(spark, f"{store}/commits")
     schema = "movie_id bigint, title string, genres array<string>, file string, line_no int"
     if commits is None:
         return spark.createDataFrame([], schema)
@@ -207,73 +199,47 @@ def current_catalogue(spark: SparkSession, store: str) -> DataFrame:
 # --- merge yearly rating batches into per-movie statistics -----------------------------
 
 
-def merge_rating_batches(
-    ratings: DataFrame, store: str, max_commits: int = 8
-) -> int:
+def merge_rating_batches(ratings: DataFrame, store: str) -> int:
     """Fold clean ratings into per-movie (count, rating_sum) by yearly batches.
 
-    Batches are ``floor(ts / 31556952)`` (mean Gregorian years since 1970),
-    merged oldest first.  The ratings of all pending batches (those not yet
-    recorded in the committed ``applied`` list) are read once and folded into
-    per-(batch, movie) count and sum, written to ``staging/v=N``; that table
-    has at most batches x movies rows, whatever the number of ratings.
-    Pending batches are then grouped into at most ``max_commits`` consecutive
-    runs; each run adds its batches' rows from the staging table to the
-    statistics, writes ``stats/v=N`` and ``applied/v=N`` and then a row in
-    ``commits``.  A batch already applied is skipped, so re-merging changes
-    nothing and a restart resumes with the first unmerged batch.  Only the
-    list of pending batch numbers reaches the driver.  Returns the number of
-    batches merged.
+    Batches are ``floor(ts / 31556952)`` (mean Gregorian years since 1970).
+    ``yearly/v=N`` holds one count and sum per batch and movie.  The batches
+    found in ``ratings``, which must be complete, replace their stored rows and
+    all others stay, so merging a batch again changes nothing and ratings added
+    to an old batch count.  ``stats/v=N`` sums the yearly rows, and a row in
+    ``commits``, written last, makes the version current; a restart after a
+    stop merges the batches of the unfinished version.  Returns the version.
     """
     spark = ratings.sparkSession
-    tagged = ratings.withColumn("_batch", year_index("ts"))
-    commits = _read_or_none(spark, f"{store}/commits")
+    commits = read_if_there(spark, f"{store}/commits")
     version = _next_number(commits, "v")
-    done = set()
-    if commits is not None:
-        applied = spark.read.parquet(f"{store}/applied/v={version - 1}")
-        done = {r["batch"] for r in applied.collect()}
-    fresh = tagged if not done else tagged.where(~F.col("_batch").isin(sorted(done)))
     staging = f"{store}/staging/v={version}"
     (
-        fresh.groupBy("_batch", "movie_id")
+        ratings.groupBy(year_index("ts").alias("batch"), "movie_id")
         .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
         .write.mode("overwrite")
         .parquet(staging)
     )
-    per_batch = spark.read.parquet(staging)
-    pending = sorted(r["_batch"] for r in per_batch.select("_batch").distinct().collect())
-    if not pending:
-        return 0
-    size = -(-len(pending) // max_commits)
-    for start in range(0, len(pending), size):
-        chunk = pending[start : start + size]
-        batch_stats = per_batch.where(F.col("_batch").isin(chunk)).select(
-            "movie_id", "count", "rating_sum"
-        )
-        current = current_stats(spark, store).select("movie_id", "count", "rating_sum")
-        merged = (
-            current.unionByName(batch_stats)
-            .groupBy("movie_id")
-            .agg(
-                F.sum("count").cast("bigint").alias("count"),
-                F.sum("rating_sum").alias("rating_sum"),
-            )
-            .withColumn("average", F.col("rating_sum") / F.col("count"))
-        )
-        merged.write.mode("overwrite").parquet(f"{store}/stats/v={version}")
-        done.update(chunk)
-        spark.createDataFrame([(int(b),) for b in sorted(done)], "batch bigint").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{store}/applied/v={version}")
-        spark.createDataFrame([(version,)], "v int").write.mode("append").parquet(f"{store}/commits")
-        version += 1
-    return len(pending)
+    yearly = fresh = spark.read.parquet(staging).select("batch", "movie_id", "count", "rating_sum")
+    if version:
+        stored = spark.read.parquet(f"{store}/yearly/v={version - 1}")
+        yearly = stored.join(fresh.select("batch").distinct(), "batch", "left_anti").unionByName(fresh)
+    yearly.write.mode("overwrite").parquet(f"{store}/yearly/v={version}")
+    (
+        spark.read.parquet(f"{store}/yearly/v={version}")
+        .groupBy("movie_id")
+        .agg(F.sum("count").cast("bigint").alias("count"), F.sum("rating_sum").alias("rating_sum"))
+        .withColumn("average", F.col("rating_sum") / F.col("count"))
+        .write.mode("overwrite")
+        .parquet(f"{store}/stats/v={version}")
+    )
+    spark.createDataFrame([(version,)], "v int").write.mode("append").parquet(f"{store}/commits")
+    return version
 
 
 def current_stats(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed statistics: movie_id, count, rating_sum, average."""
-    commits = _read_or_none(spark, f"{store}/commits")
+    commits = read_if_there(spark, f"{store}/commits")
     if commits is None:
         return spark.createDataFrame(
             [], "movie_id bigint, count bigint, rating_sum double, average double"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -67,3 +68,17 @@ def saved(df):
     path = f"{shared_root(spark)}/marquee/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_if_there(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    Any other failure to read it is raised, so damaged state is never taken
+    for a first run.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

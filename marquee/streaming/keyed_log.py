@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from marquee.storage import read_if_there
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -21,9 +22,8 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def read_latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     """Per key, the columns of the row written by the highest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    log = read_if_there(spark, path)
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in key and c != "_batch"]
     latest = log.groupBy(*key).agg(
@@ -34,9 +34,8 @@ def read_latest(spark: SparkSession, path: str, key: list[str], schema: str) ->
 
 def read_last_batch(spark: SparkSession, path: str, schema: str, before: int | None = None):
     """All rows of the highest batch (below ``before`` if given), or None."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    log = read_if_there(spark, path)
+    if log is None:
         return None
     if before is not None:
         log = log.where(F.col("_batch") < F.lit(int(before)))

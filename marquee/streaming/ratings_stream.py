@@ -19,16 +19,22 @@ from marquee.operators import validation as v
 from marquee.operators.ranking import top_n, with_rank
 from marquee.operators.sketches import misra_gries_merge
 from marquee.sources.schemas import RATINGS
+from marquee.storage import read_if_there
 from marquee.streaming import keyed_log
 
 
-def read_rating_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw ratings from Parquet files as they appear under ``path``."""
-    return (
-        spark.readStream.schema(RATINGS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_rating_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int = 64 << 30
+) -> DataFrame:
+    """Raw ratings from Parquet files as they appear under ``path``.
+
+    A micro-batch takes files of up to ``bytes_per_batch``, or a fixed number
+    of them where ``files_per_batch`` is given.
+    """
+    reader = spark.readStream.schema(RATINGS)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -186,14 +192,11 @@ def run_validation(raw: DataFrame, out: str) -> None:
 def read_validated(spark: SparkSession, out: str, which: str = "valid") -> DataFrame:
     """All rows routed to ``valid`` or ``quarantine`` so far."""
     cols = ["user_id", "movie_id", "rating", "ts"] + (["reason"] if which == "quarantine" else [])
-    try:
-        return spark.read.parquet(f"{out}/{which}").select(*cols)
-    except Exception:
-        schema = ", ".join(
-            f"{c} {'string' if c == 'reason' else 'double' if c == 'rating' else 'bigint'}"
-            for c in cols
-        )
-        return spark.createDataFrame([], schema)
+    rows = read_if_there(spark, f"{out}/{which}")
+    if rows is not None:
+        return rows.select(*cols)
+    types = {"rating": "double", "reason": "string"}
+    return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'bigint')}" for c in cols))
 
 
 # --- heavy hitters in bounded memory ------------------------------------------------------

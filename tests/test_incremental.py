@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from marquee import runs
@@ -65,22 +69,39 @@ def test_upsert_last_line_wins(spark, scratch):
     assert spark.read.parquet(f"{store}/quarantine_lines").count() == 1
 
 
-def test_merge_batches_equals_one_pass(spark, data_root, scratch):
-    ratings = runs.ratings(spark, f"{data_root}/sf0.001")
-    store = f"{scratch}/stats"
-    # Whole yearly batches only: a batch already merged is never merged again.
-    early = ratings.where(F.floor(F.col("ts") / 31556952) < 40)
-    inc.merge_rating_batches(early, store, max_commits=3)
-    inc.merge_rating_batches(ratings, store, max_commits=3)
-    assert inc.merge_rating_batches(ratings, store) == 0
-    got = {r.movie_id: (r["count"], r.rating_sum) for r in inc.current_stats(spark, store).collect()}
-    expected = {
-        r.movie_id: (r["count"], r.s)
-        for r in ratings.groupBy("movie_id").agg(F.count("*").alias("count"), F.sum("rating").alias("s")).collect()
-    }
-    assert got.keys() == expected.keys()
-    for k, (c, s) in expected.items():
-        assert got[k][0] == c and abs(got[k][1] - s) < 1e-9 * max(1.0, abs(s))
+def test_merged_batches_equal_one_pass(spark, scratch):
+    year = 31556952
+    first = [(1, 10, 4.0, 50 * year), (2, 10, 2.0, 51 * year), (3, 11, 5.0, 51 * year + 9)]
+    late = [(4, 10, 3.0, 50 * year + 5), (5, 12, 1.0, 5000 * year), (6, 11, 0.5, -year)]
+    frame = lambda rows: spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    stats = lambda: sorted(map(tuple, inc.current_stats(spark, scratch).collect()))
+    inc.merge_rating_batches(frame(first), scratch)
+    assert stats() == [(10, 2, 6.0, 3.0), (11, 1, 5.0, 5.0)]
+    expected = [(10, 3, 9.0, 3.0), (11, 2, 5.5, 2.75), (12, 1, 1.0, 1.0)]
+    for _ in range(2):
+        inc.merge_rating_batches(frame(first + late), scratch)
+        assert stats() == expected
+    # Only the batch that is delivered again is replaced.
+    inc.merge_rating_batches(frame(late[1:2]), scratch)
+    assert stats() == expected
+
+
+RESTART = """
+import sys
+from pyspark.sql import SparkSession
+from marquee.storage import job_folder
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config(
+    "spark.checkpoint.dir", sys.argv[1]).getOrCreate()
+print("FOLDER", job_folder(spark, "job", "input"))
+"""
+
+
+def test_another_application_finds_the_same_state(scratch):
+    root = Path(inc.__file__).parents[2]
+    run = lambda: subprocess.run(
+        [sys.executable, "-c", RESTART, scratch], cwd=root, capture_output=True, text=True, timeout=120, check=True
+    ).stdout.split("FOLDER ")[1]
+    assert run() == run()
 
 
 def test_publish_replaces_only_written_years(spark, data_root, scratch):
