@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.storage import checkpoint
 
+
 def rank_order() -> tuple[Column, ...]:
     """Average descending, then title by code point, then movie id.
 
@@ -18,11 +19,6 @@ def rank_order() -> tuple[Column, ...]:
     return (F.col("average").desc(), F.col("title").asc(), F.col("movie_id").asc())
 
 
-def order_movies(df: DataFrame) -> DataFrame:
-    """All rows sorted in ranking order (a range-partitioned global sort)."""
-    return df.orderBy(*rank_order())
-
-
 def top_n(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order``; ties at the cut-off are not extended.
 

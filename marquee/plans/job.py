@@ -17,12 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.operators import validation as v
 from marquee.operators.ranking import rank_order, top_n, with_rank
 from marquee.operators.transforms import filter_min_rating
+from marquee.plans.loads import load
 from marquee.plans.requests import ERROR_PREFIX, check_parameters
 from marquee.plans.top_movies import ranked_candidates
 from marquee.sources.csv_files import read_movies_csv, read_ratings_csv
@@ -47,29 +46,14 @@ class JobResult:
         return self.message is None
 
 
-def _load(spark, path, reader, raw_schema, clean_schema, validate) -> v.ValidatedLoad:
-    try:
-        raw = reader(spark, path)
-        return validate(raw)
-    except AnalysisException as exc:
-        empty_raw = spark.createDataFrame([], raw_schema)
-        return v.ValidatedLoad(
-            clean=spark.createDataFrame([], clean_schema),
-            rejected=empty_raw.withColumn("reason", F.lit(None).cast("string")),
-            source="",
-            raw=None,
-            error=str(exc).splitlines()[0],
-        )
-
-
 def load_movies_files(spark: SparkSession, path: str) -> v.ValidatedLoad:
-    """Validated catalogue from CSV files; an unreadable path gives an error load."""
-    return _load(spark, path, read_movies_csv, RAW_MOVIES_CSV, MOVIES, v.validate_movies)
+    """Validated catalogue from CSV files; unreadable input gives an error load."""
+    return load(spark, lambda: read_movies_csv(spark, path), v.validate_movies, RAW_MOVIES_CSV, MOVIES, "movies")
 
 
 def load_ratings_files(spark: SparkSession, path: str) -> v.ValidatedLoad:
-    """Validated ratings from CSV files; an unreadable path gives an error load."""
-    return _load(spark, path, read_ratings_csv, RAW_RATINGS_CSV, RATINGS, v.validate_ratings)
+    """Validated ratings from CSV files; unreadable input gives an error load."""
+    return load(spark, lambda: read_ratings_csv(spark, path), v.validate_ratings, RAW_RATINGS_CSV, RATINGS, "ratings")
 
 
 def _number(x: float) -> str:
@@ -119,12 +103,3 @@ def run_top_movies_job(
     write_jsonl(ranked, json_path)
     rows = ranked.orderBy("rank").select("title", "count", "average")
     return JobResult(rows, None, counts, [csv_path, json_path])
-
-
-def publish_ranked(ranked: DataFrame, output_path: str) -> tuple[str, str]:
-    """Write a ranked result (with ``rank``) as top_movies.csv and top_movies.json."""
-    csv_path = f"{output_path.rstrip('/')}/top_movies.csv"
-    json_path = f"{output_path.rstrip('/')}/top_movies.json"
-    write_csv(ranked, csv_path)
-    write_jsonl(ranked, json_path)
-    return csv_path, json_path

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators import activity, catalogue, profiling, ranking, transforms
 from marquee.operators import validation as v
+from marquee.plans import loads
 from marquee.plans import top_movies as flagship
-from marquee.sources import line_tables
+from marquee.sources import line_tables, schemas
+from marquee.storage import job_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -290,13 +292,24 @@ def catalogue_history(spark, data_dir):
 
 
 def load_movies_validated(spark, data_dir):
-    raw = line_tables.scan_movie_lines(table(spark, data_dir, "movie_files"))
-    return v.validate_movies(raw).clean
+    """Clean rows of the delivered movie files.
+
+    Rejected rows, counts and any read error are stored beside them.
+    """
+    read = lambda: line_tables.scan_movie_lines(table(spark, data_dir, "movie_files"))
+    loaded = loads.load(spark, read, v.validate_movies, schemas.RAW_MOVIES_CSV, schemas.MOVIES, "movies")
+    return loads.publish(loaded, job_folder(spark, "load_movies_validated", data_dir))
 
 
 def load_ratings_validated(spark, data_dir):
-    raw = line_tables.scan_rating_lines(table(spark, data_dir, "rating_files"))
-    return v.validate_ratings(raw).clean
+    """Clean rows of the delivered rating files.
+
+    Rejected rows, counts, the rating histogram and any read error are stored
+    beside them.
+    """
+    read = lambda: line_tables.scan_rating_lines(table(spark, data_dir, "rating_files"))
+    loaded = loads.load(spark, read, v.validate_ratings, schemas.RAW_RATINGS_CSV, schemas.RATINGS, "ratings")
+    return loads.publish(loaded, job_folder(spark, "load_ratings_validated", data_dir))
 
 
 # --- sketches, similarity and prediction -------------------------------------------
@@ -372,8 +385,6 @@ def top_movies_per_request(spark, data_dir):
     request is recorded there; the returned frame holds the ranked rows.
     """
     from marquee.plans.requests import answer_requests, publish_answers
-    from marquee.storage import job_folder
-
     requests = table(spark, data_dir, "run_requests")
     m, r = movies(spark, data_dir), ratings(spark, data_dir)
     answers = answer_requests(requests, m, r)
@@ -392,8 +403,6 @@ def ingest_rating_files(spark, data_dir):
     """
     from marquee.plans.incremental import ingest_rating_files as ingest
     from marquee.plans.incremental import ingested_ratings
-    from marquee.storage import job_folder
-
     store = job_folder(spark, "ingest_rating_files", data_dir)
     ingest(table(spark, data_dir, "rating_files"), store)
     return ingested_ratings(spark, store)
@@ -401,8 +410,6 @@ def ingest_rating_files(spark, data_dir):
 
 def upsert_movie_catalogue(spark, data_dir):
     from marquee.plans.incremental import current_catalogue, upsert_movie_files
-    from marquee.storage import job_folder
-
     store = job_folder(spark, "upsert_movie_catalogue", data_dir)
     upsert_movie_files(table(spark, data_dir, "movie_files"), store)
     return current_catalogue(spark, store)
@@ -410,8 +417,6 @@ def upsert_movie_catalogue(spark, data_dir):
 
 def merge_movie_stats(spark, data_dir):
     from marquee.plans.incremental import current_stats, merge_rating_batches
-    from marquee.storage import job_folder
-
     store = job_folder(spark, "merge_movie_stats", data_dir)
     merge_rating_batches(ratings(spark, data_dir), store)
     return current_stats(spark, store).select("movie_id", "count", "rating_sum", "average")
@@ -419,8 +424,6 @@ def merge_movie_stats(spark, data_dir):
 
 def publish_clean_ratings(spark, data_dir):
     from marquee.plans.incremental import publish_by_year
-    from marquee.storage import job_folder
-
     path = job_folder(spark, "publish_clean_ratings", data_dir)
     return publish_by_year(ratings(spark, data_dir), path)
 
@@ -435,8 +438,6 @@ def file_load_report(spark, data_dir):
 
 
 def _stream_folder(spark, name, data_dir):
-    from marquee.storage import job_folder
-
     return job_folder(spark, name, data_dir)
 
 
@@ -502,8 +503,6 @@ def _ranked_top_movies(spark, data_dir):
 def sink_csv(spark, data_dir):
     """Write the flagship result to <out>/top_movies.csv and read it back."""
     from marquee.sources.sinks import read_result_csv, write_csv
-    from marquee.storage import job_folder
-
     out = job_folder(spark, "sink_csv", data_dir)
     write_csv(_ranked_top_movies(spark, data_dir), f"{out}/top_movies.csv")
     return read_result_csv(spark, f"{out}/top_movies.csv")
@@ -512,8 +511,6 @@ def sink_csv(spark, data_dir):
 def sink_jsonl(spark, data_dir):
     """Write the flagship result to <out>/top_movies.json and read it back."""
     from marquee.sources.sinks import read_result_jsonl, write_jsonl
-    from marquee.storage import job_folder
-
     out = job_folder(spark, "sink_jsonl", data_dir)
     write_jsonl(_ranked_top_movies(spark, data_dir), f"{out}/top_movies.json")
     return read_result_jsonl(spark, f"{out}/top_movies.json")

@@ -19,11 +19,10 @@ def _ratings(spark, pairs):
 
 
 def test_filter_and_normalise(spark):
-    df = _ratings(spark, [(101, 1.0), (102, 2.5), (103, 4.0), (104, 5.0), (105, 3.5), (106, 0.5)])
-    assert [t.filter_min_rating(df, x).count() for x in (0.0, 2.5, 3.0, 6.0)] == [6, 4, 3, 0]
-    norm = {r.movie_id: r.normalized for r in t.normalize_ratings(df, 5.0).collect()}
-    assert norm == {101: 0.2, 102: 0.5, 103: 0.8, 104: 1.0, 105: 0.7, 106: 0.1}
-    assert {r.normalized for r in t.normalize_ratings(df, 4.0).where("movie_id = 104").collect()} == {1.25}
+    df = _ratings(spark, [(7, 0.0), (8, 1.5), (9, 3.0), (9, 3.0), (12, 4.5)])
+    assert [t.filter_min_rating(df, x).count() for x in (-1.0, 1.5, 3.1, 4.6)] == [5, 4, 1, 0]
+    norm = sorted((r.movie_id, r.normalized) for r in t.normalize_ratings(df, 3.0).collect())
+    assert norm == [(7, 0.0), (8, 0.5), (9, 1.0), (9, 1.0), (12, 1.5)]
     try:
         t.normalize_ratings(df, 0.0)
         raise AssertionError("a zero maximum must be refused")
@@ -34,21 +33,18 @@ def test_filter_and_normalise(spark):
 
 
 def test_movie_stats(spark):
-    pairs = [(101, 1), (101, 2), (101, 3), (102, 4), (102, 5), (103, 3.5), (104, 2), (104, 2), (104, 3), (104, 5), (403, 0.5), (403, 5)]
+    pairs = [(7, 4.5), (8, 0.5), (7, 3.5), (9, 2), (8, 2), (7, 4), (8, 2)]
     got = {r.movie_id: (r["count"], r.average) for r in t.movie_stats(_ratings(spark, pairs)).collect()}
-    assert got == {101: (3, 2.0), 102: (2, 4.5), 103: (1, 3.5), 104: (4, 3.0), 403: (2, 2.75)}
+    assert got == {7: (3, 4.0), 8: (3, 1.5), 9: (1, 2.0)}
     assert t.movie_stats(spark.createDataFrame([], RATINGS)).count() == 0
 
 
 def _stats_fixture(spark):
-    movies = spark.createDataFrame(
-        [(101, "Zebra Movie", []), (102, "Alpha Movie", []), (103, "Beta Movie", []),
-         (104, "Charlie Movie", []), (105, "Delta Movie", []), (106, "Echo Movie", []),
-         (107, "Foxtrot Movie", [])],
-        MOVIES,
-    )
+    # Movie 5 has no statistics, and statistics 6 have no movie.
+    titles = ["Quiet Harbour", "Copper Sky", "Night Ferry", "Amber Road", "Lost Index"]
+    movies = spark.createDataFrame([(i + 1, title, []) for i, title in enumerate(titles)], MOVIES)
     stats = spark.createDataFrame(
-        [(101, 10, 4.5), (102, 8, 4.5), (103, 12, 4.2), (104, 6, 4.8), (105, 2, 5.0), (107, 1, 3.0)],
+        [(1, 40, 3.5), (2, 9, 3.5), (3, 3, 4.75), (4, 25, 2.25), (6, 99, 5.0)],
         "movie_id bigint, count bigint, average double",
     )
     return movies, stats
@@ -67,10 +63,10 @@ def test_join_filter_order_top_n(spark):
         joined = t.join_movie_stats(t.filter_min_count(stats, min_count), movies)
         return _titles(top_n(joined, n))
 
-    assert run(10, 1) == ["Delta Movie", "Charlie Movie", "Alpha Movie", "Zebra Movie", "Beta Movie", "Foxtrot Movie"]
-    assert run(10, 3) == ["Charlie Movie", "Alpha Movie", "Zebra Movie", "Beta Movie"]
-    assert run(3, 1) == ["Delta Movie", "Charlie Movie", "Alpha Movie"]
-    assert run(2, 5) == ["Charlie Movie", "Alpha Movie"]
+    assert run(10, 1) == ["Night Ferry", "Copper Sky", "Quiet Harbour", "Amber Road"]
+    assert run(10, 9) == ["Copper Sky", "Quiet Harbour", "Amber Road"]
+    assert run(2, 1) == ["Night Ferry", "Copper Sky"]
+    assert run(1, 10) == ["Quiet Harbour"]
 
 
 def test_ties_break_by_title_then_id(spark):
@@ -92,20 +88,14 @@ def test_threshold_applies_before_aggregation(spark):
     assert got == [("A", 2, 5.0), ("B", 3, 4.0)]
 
 
-def test_end_to_end_fixture(spark):
-    movies = spark.createDataFrame(
-        [(1, "The Shawshank Redemption", []), (2, "The Godfather", []), (3, "Pulp Fiction", []),
-         (4, "The Dark Knight", []), (5, "Forrest Gump", [])],
-        MOVIES,
-    )
-    pairs = ([(1, 5.0)] * 10 + [(1, 4.5)] * 5 + [(2, 5.0)] * 5 + [(2, 4.5)] * 7
-             + [(3, 4.5)] * 10 + [(4, 4.6)] * 8 + [(5, 3.8)] * 5)
-    ratings = _ratings(spark, pairs)
-    got = flagship.ranked_movies(movies, ratings, 4.0, 10, 3).collect()
-    assert [(r["rank"], r.title, r["count"]) for r in got] == [
-        (1, "The Shawshank Redemption", 15), (2, "The Godfather", 12), (3, "Pulp Fiction", 10)
+def test_ranked_movies_from_ratings(spark):
+    movies = spark.createDataFrame([(1, "Copper Sky", []), (2, "Night Ferry", []), (3, "Amber Road", [])], MOVIES)
+    # Two of Copper Sky's and all of Amber Road's ratings miss the threshold.
+    ratings = _ratings(spark, [(1, 5.0), (1, 1.0), (1, 4.0), (1, 0.5), (2, 3.5), (2, 4.0), (2, 4.5), (3, 3.0), (3, 3.0)])
+    got = flagship.ranked_movies(movies, ratings, 3.5, 2, 3).collect()
+    assert [tuple(r[c] for c in ("rank", "title", "count", "average")) for r in got] == [
+        (1, "Copper Sky", 2, 4.5), (2, "Night Ferry", 3, 4.0)
     ]
-    assert abs(got[0].average - 72.5 / 15) < 1e-12
 
 
 def test_repeated_catalogue_ids_multiply_rows(spark):
