@@ -87,28 +87,30 @@ def votes(texts: pd.Series, words: dict[str, int]) -> np.ndarray:
 
 
 def features(table: np.ndarray) -> np.ndarray:
-    return np.log1p(table)
+    return np.log1p(table, dtype=np.float32)
 
 
-def posterior(voted: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndarray:
+def posterior(voted: np.ndarray, known: np.ndarray, texts: np.ndarray, rounds: int = 20) -> np.ndarray:
     """The chance of each text to be toxic under the generative label model.
 
-    ``voted`` is a boolean table of texts by voters; ``known`` has 0 or 1 for
-    labelled texts and NaN for others.  Expectation maximisation estimates the
+    ``voted`` is a boolean table with a row for texts with equal votes, and
+    ``texts`` says how many they are; ``known`` has 0 or 1 for labelled texts
+    and NaN for others.  Expectation maximisation estimates the
     firing rates of each voter in either class.  A voter's say is divided by
     the sum of its correlations with all voters inside the toxic class, so
     voters that repeat each other count as one.
     """
-    fired = voted.astype(np.float64)
+    fired = voted.astype(np.float32)
     labelled = ~np.isnan(known)
     start = np.where(fired.any(axis=1), 0.9, 0.05)
     chance = np.where(labelled, known, start)
     for _ in range(rounds):
-        mass = chance.sum(), (1 - chance).sum()
-        rates = [(weight @ fired + 0.01 * share) / (total + share) for weight, total, share in ((chance, mass[0], 1.0), (1 - chance, mass[1], 0.1))]
+        toxic, clean = (texts * chance).astype(np.float32), (texts * (1 - chance)).astype(np.float32)
+        mass = toxic.sum(), clean.sum()
+        rates = [(weight @ fired + 0.01 * share) / (total + share) for weight, total, share in ((toxic, mass[0], 1.0), (clean, mass[1], 0.1))]
         # Voters are signs of toxicity, so they never speak for the clean class.
         rates[0] = np.maximum(rates[0], np.minimum(2 * rates[1], 0.99))
-        centred = (fired - rates[0]) * np.sqrt(chance)[:, None]
+        centred = (fired - rates[0].astype(np.float32)) * np.sqrt(toxic)[:, None]
         spread = centred.T @ centred
         scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
         repeated = np.clip(spread / scale[:, None] / scale, 0, 1).sum(axis=1)
@@ -117,19 +119,22 @@ def posterior(voted: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndar
         margin = np.log((mass[0] + 1) / (mass[1] + 1)) + fired @ (say * fire) + (1 - fired) @ (say * silent)
         if 0 < known[labelled].sum() < labelled.sum():
             # Labelled texts set the scale, which correlated votes distort.
-            slope, level = train_linear(margin[labelled, None] / margin.std(), known[labelled])
+            slope, level = train_linear(margin[labelled, None] / margin.std(), known[labelled], texts[labelled])
             margin = slope[0] * margin / margin.std() + level
         chance = np.where(labelled, known, 1 / (1 + np.exp(-margin)))
     return 1 / (1 + np.exp(-margin))
 
 
-def train_linear(table: np.ndarray, chance: np.ndarray, steps: int = 300, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
+def train_linear(
+    table: np.ndarray, chance: np.ndarray, texts: np.ndarray, steps: int = 300, ridge: float = 1e-4
+) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent."""
-    x = np.hstack([table, np.ones((len(table), 1), dtype=table.dtype)]).astype(np.float64)
-    rate = 4 * len(x) / max(np.linalg.norm(x, 2) ** 2, 1e-9)
+    x = np.hstack([table, np.ones((len(table), 1))]).astype(np.float32)
+    share = (texts / texts.sum()).astype(np.float32)
+    rate = 4 / max(np.linalg.eigvalsh((x * share[:, None]).T @ x)[-1], 1e-9)
     weights = ahead = np.zeros(x.shape[1])
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-x @ ahead)) - chance) / len(x) + ridge * ahead
+        slope = x.T @ (share * (1 / (1 + np.exp(-x @ ahead.astype(np.float32))) - chance)) + ridge * ahead
         new = ahead - rate * slope
         weights, ahead = new, new + step / (step + 3) * (new - weights)
     return weights[:-1], float(weights[-1])
@@ -159,17 +164,21 @@ def fit(
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts = votes(batch["text"], words)
-            yield pd.DataFrame({"toxic": batch["toxic"].astype("float64"), "votes": list(counts)})
+            packed = [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)]
+            yield pd.DataFrame({"toxic": batch["toxic"].astype("float64"), "votes": packed})
 
     others = hashed_sample(docs.select(F.col(id_col).alias("id")), voting_texts, "id")
     unlabelled = texts.join(saved(others), "id").join(known, "id", "left_anti").withColumn("toxic", F.lit(None).cast("int"))
     sample = labelled.select("text", "toxic").unionByName(unlabelled.select("text", "toxic"))
-    voted = sample.mapInPandas(vote, "toxic double, votes array<float>").toPandas()
+    voted = sample.mapInPandas(vote, "toxic double, votes binary")
+    # Most texts have no votes at all; equal votes reach the driver once.
+    voted = voted.groupBy("toxic", "votes").count().toPandas()
     if not len(voted):
         return Classifier(words, np.zeros(len(words) + _PATTERNS), -5.0)
-    table = np.stack(voted["votes"].to_numpy())
-    chance = posterior(table > 0, voted["toxic"].to_numpy(dtype=float))
-    return Classifier(words, *train_linear(features(table), chance))
+    table = np.frombuffer(b"".join(voted["votes"]), dtype=np.uint8).reshape(len(voted), -1)
+    texts = voted["count"].to_numpy(dtype=float)
+    chance = posterior(table > 0, voted["toxic"].to_numpy(dtype=float), texts)
+    return Classifier(words, *train_linear(features(table), chance, texts))
 
 
 def score_texts(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
