@@ -97,13 +97,9 @@ def check_parameters(
     return errors
 
 
-# Valid requests up to which the request table is broadcast; beyond it the
-# requests meet the statistics through a salted shuffle join.
-BROADCAST_REQUESTS = 100_000
 # Distinct thresholds, which become literals of the plan.
 MAX_THRESHOLDS = 10_000
-# Salts per threshold on the shuffle path, spreading each threshold's
-# statistics over many tasks.
+# Salts per threshold, spreading each threshold's statistics over many tasks.
 REQUEST_SALTS = 64
 
 
@@ -111,18 +107,15 @@ def answer_requests(
     requests: DataFrame,
     movies: DataFrame,
     ratings: DataFrame,
-    broadcast_requests: int = BROADCAST_REQUESTS,
     salts: int = REQUEST_SALTS,
 ) -> DataFrame:
     """Ranked rows of every valid request: request_id, rank, title, count, average.
 
     ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
-    The distinct thresholds, the largest top_n and the number of valid
-    requests are the only values that reach the driver.  Up to
-    ``broadcast_requests`` valid requests, the request table is broadcast;
-    beyond that, each threshold's statistics are spread over ``salts`` keys
-    and the requests copied to each, so the join still needs no single task
-    per threshold.
+    The distinct thresholds and the largest top_n are the only values that
+    reach the driver.  Each threshold's statistics are spread over ``salts``
+    keys and the requests copied to each, so the join needs no single task per
+    threshold, however many requests there are.
     """
     checked = validate_requests(requests).where("valid").select("request_id")
     valid = (
@@ -134,7 +127,6 @@ def answer_requests(
     summary = valid.agg(
         F.sort_array(F.collect_set("min_rating")).alias("thresholds"),
         F.max("top_n").alias("max_top_n"),
-        F.count(F.lit(1)).alias("requests"),
     ).first()
     thresholds = [float(t) for t in summary["thresholds"] or []]
     if len(thresholds) > MAX_THRESHOLDS:
@@ -161,17 +153,13 @@ def answer_requests(
     t_index = F.array_position(bounds, F.col("min_rating")).cast("int")
     req = valid.withColumn("t_idx", t_index)
     # A join keyed by a handful of threshold indexes alone would send each
-    # threshold's statistics of every movie to one task.  A request table of
-    # checked size is broadcast; a larger one meets salted statistics.
-    if summary["requests"] <= broadcast_requests:
-        matched = per_threshold.join(F.broadcast(req), "t_idx")
-    else:
-        n = max(1, int(salts))
-        salted = per_threshold.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(n)))
-        copies = req.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-        )
-        matched = salted.join(copies, ["t_idx", "_salt"]).drop("_salt")
+    # threshold's statistics of every movie to one task.
+    n = max(1, int(salts))
+    salted = per_threshold.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(n)))
+    copies = req.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    )
+    matched = salted.join(copies, ["t_idx", "_salt"]).drop("_salt")
     qualifying = matched.where(F.col("count") >= F.col("min_count")).join(
         movies.select("movie_id", "title"), "movie_id"
     )
@@ -273,7 +261,6 @@ def publish_answers(
     movies: DataFrame,
     ratings: DataFrame,
     output_root: str,
-    max_requests: int = 100000,
     parallel_writes: int = 8,
 ) -> DataFrame:
     """Write all answers, each answered request's files and every request's status.
@@ -291,7 +278,7 @@ def publish_answers(
 
     Each request is one small write of at most top_n rows; the writes are
     submitted from a few threads so they overlap.  Only request ids and
-    output paths (at most ``max_requests``) reach the driver.
+    output paths reach the driver.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -304,8 +291,6 @@ def publish_answers(
     stored = spark.read.parquet(f"{state}/answers")
     status = request_status(requests, stored, movies, ratings)
     targets = status.where(F.col("status") == "answered").select("request_id", "output_path").collect()
-    if len(targets) > max_requests:
-        raise ValueError(f"{len(targets)} answered requests exceed the limit of {max_requests}")
     refused = []
 
     def write(target) -> None:

@@ -60,13 +60,13 @@ def test_publish_writes_answers_and_status(spark, scratch):
     assert not glob.glob(f"{scratch}/out/three/*")
 
 
-def test_salted_join_answers_like_the_broadcast_join(spark, data_root):
+def test_answers_do_not_depend_on_the_number_of_salts(spark, data_root):
     from marquee import runs
 
     data_dir = f"{data_root}/sf0.001"
     requests = runs.table(spark, data_dir, "run_requests")
     movies, ratings = runs.movies(spark, data_dir), runs.ratings(spark, data_dir)
-    broadcast = answer_requests(requests, movies, ratings)
-    salted = answer_requests(requests, movies, ratings, broadcast_requests=0, salts=7)
-    rows = sorted(tuple(r) for r in broadcast.collect())
+    one = answer_requests(requests, movies, ratings, salts=1)
+    salted = answer_requests(requests, movies, ratings, salts=7)
+    rows = sorted(tuple(r) for r in one.collect())
     assert rows and rows == sorted(tuple(r) for r in salted.collect())

@@ -128,3 +128,15 @@ def test_sinks_round_trip(spark, scratch):
     assert back == [(t or None, c, a) for _, t, c, a in rows]
     back = [tuple(r) for r in sinks.read_result_jsonl(spark, f"{scratch}/top_movies.json").collect()]
     assert back == [(t, c, a) for _, t, c, a in rows]
+
+
+def test_delimited_files_of_any_layout(spark, scratch):
+    from marquee.sources.csv_files import read_delimited
+
+    layouts = {"comma": ("id,name\n1,a\n2,b\n", {}), "tab": ("id\tname\n1\ta\n2\tb\n", {"delimiter": "\t"}), "bare": ("1,a\n2,b\n", {"header": False})}
+    for name, (content, options) in layouts.items():
+        with open(f"{scratch}/{name}.txt", "w") as file:
+            file.write(content)
+        df = read_delimited(spark, f"{scratch}/{name}.txt", **options)
+        assert df.columns == (["_c0", "_c1"] if name == "bare" else ["id", "name"])
+        assert sorted(map(tuple, df.collect())) == [(1, "a"), (2, "b")]
