@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, folder)`` and works on everything that the
 stage before kept.  Results are written as Parquet and read again in between,
-so a lost executor or a restart never repeats finished stages.
+so a lost executor never repeats finished stages.
+
+Rows that repeat an id are one document and stay or go together.  Rows without an
+id cannot be told apart and leave on the way.  Extra columns are kept.
 """
 
 from __future__ import annotations
@@ -22,13 +25,20 @@ LEAST_CONFIDENCE = 0.3
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or without a recognisable language.
 
-    Documents without a language label get the predicted one.
+    Documents without a language label get the predicted one.  Where no document
+    has a label, there is no language to tell and all stay.
     """
-    found = language_id.identify(docs, language_id.fit(docs)).where(
+    net = language_id.fit(docs)
+    if net is None:
+        return docs
+    found = language_id.identify(docs, net).where(
         (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE)
     )
-    labelled = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.min("lang_pred").alias("lang_pred"))
+    lang = F.coalesce(docs["lang"], found["lang_pred"]).alias("lang")
+    return docs.join(found, docs["doc_id"] == found["found_id"]).select(
+        *(lang if name == "lang" else docs[name] for name in docs.columns)
+    )
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,9 +61,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, with the number of copies that it takes of each."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
-    return docs.join(mixed.drop("source"), "doc_id")
+    """The documents of the mix, with the number of copies that it takes of each.
+
+    Columns that carry the name of a result are replaced.
+    """
+    mixed = mixing.mix_sources(docs).where("copies > 0").drop("source").dropDuplicates(["doc_id"])
+    return docs.drop(*(name for name in mixed.columns if name != "doc_id")).join(mixed, "doc_id")
 
 
 STAGES = [

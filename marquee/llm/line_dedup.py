@@ -115,7 +115,8 @@ def drop_repeated_lines(
     least ``least_docs`` documents stay only in the document with the largest
     id among them, there as often as they occur.  Adds ``n_lines`` (before) and
     ``n_dropped``.  A null or empty text is one empty line; null comes back as
-    an empty text.  Rows without an id keep all their lines.
+    an empty text.  Rows without an id keep all their lines, and rows that
+    repeat an id count as one document.
     """
     key = lower_ascii(F.btrim(F.col("line"), F.lit(WHITESPACE)))
     lines = saved(
@@ -140,7 +141,7 @@ def drop_repeated_lines(
         .cogroup(arrays.groupBy("shard", "copy"))
         .applyInPandas(_probe, "id bigint, line_no int")
         .groupBy("id")
-        .agg(F.collect_list("line_no").alias("_dropped"))
+        .agg(F.collect_set("line_no").alias("_dropped"))
         .withColumnRenamed("id", id_col)
     )
     whole = docs.withColumn(text_col, whole_text(text_col))

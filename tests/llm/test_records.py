@@ -154,3 +154,23 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert set(range(1, 40)) | {101} <= set(kept["near duplicates"])
     assert set(kept["near duplicates"]) - set(kept["benchmark decontamination"]) == {101}
     assert set(kept["source mix"]) <= set(kept["benchmark decontamination"]) and {"copies", "taken"} <= set(docs.columns)
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_pipeline_with_odd_rows(spark, scratch, lang):
+    """Null columns, repeated rows, and columns named like results."""
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, lang_pred int, hash int"
+    texts = [" ".join(random.Random(i).choices("abcdefghij", k=40)) for i in range(6)]
+    rows = [(i, text, lang, None, None, "x", 5, i) for i, text in enumerate(texts)]
+    rows += [rows[2], (6, None, None, "s", 1, None, None, None), (None, "no id", None, None, None, None, None, None)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, None)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, scratch)
+    assert sorted((r.doc_id, r.text, r.hash) for r in kept.collect()) == sorted((i, texts[i], i) for i in [0, 1, 2, 2, 3, 4, 5])
+
+
+def test_pipeline_without_documents(spark, scratch):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
