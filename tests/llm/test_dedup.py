@@ -159,3 +159,9 @@ def test_perfect_hash_numbers_every_key_once():
     index = line_dedup.PerfectHash(keys)
     assert sorted(index.positions(keys)) == list(range(5000))
     assert len(index.positions(np.arange(10, dtype=np.uint64))) == 10
+
+
+def test_repeated_rows_are_one_document(spark):
+    docs = table(spark, [(1, f"{LINE}\none"), (1, f"{LINE}\none"), (2, LINE), (3, LINE)])
+    rows = line_dedup.drop_repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in rows) == [(1, "one", 1), (1, "one", 1), (2, "", 1), (3, LINE, 0)]
