@@ -2,22 +2,22 @@
 
 ``answer_requests`` ranks movies for every valid request in one job instead of
 one job per request.  Ratings are folded once into a per-(movie, rating value)
-histogram.  The distinct thresholds of the requests (a list bounded by the
-number of requests) cut the rating axis into bands; each histogram row is
-credited to every threshold at or below its value (at most one row per
-distinct threshold) and summed per (movie, threshold).  Requests then meet
-these statistics by an equi-join on their threshold's index: no theta or
-cross join, and no per-request scan of the ratings.
+histogram.  Thresholds that select the same ratings share a band; each histogram
+row is credited to every band it counts for and summed per (movie, band).
+Requests then meet these statistics by equality of their band: no theta or cross
+join, and no per-request scan of the ratings.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import rank_order, top_k_per_group
+from marquee.storage import saved
 
 # Messages of the parameter checks, in the order they are reported.
 MOVIES_PATH_REQUIRED = "Movies path is required"
@@ -97,12 +97,33 @@ def check_parameters(
     return errors
 
 
-# Distinct thresholds, which become literals of the plan.
-MAX_THRESHOLDS = 10_000
 # Salts per threshold, spreading each threshold's statistics over many tasks.
 REQUEST_SALTS = 64
 
 
+def _bands(thresholds: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct selections that thresholds make among rating values.
+
+    A threshold selects the same ratings as the smallest rating value at or
+    above it.  Returns the band of each threshold (``min_rating``, ``band``;
+    none where no rating reaches it) and of each value (``rating``,
+    ``highest``: it counts for the bands 1 to ``highest``).  The windows see
+    distinct values only.
+    """
+    marks = (
+        thresholds.select(F.col("min_rating").alias("value"), F.lit(1).alias("asked"), F.lit(None).cast("double").alias("rated"))
+        .unionByName(values.select(F.col("rating").alias("value"), F.lit(0).alias("asked"), F.col("rating").alias("rated")))
+        .groupBy("value")
+        .agg(F.max("asked").alias("asked"), F.max("rated").alias("rated"))
+        .withColumn("level", F.min("rated").over(Window.orderBy(F.desc("value"))))
+        .where("level is not null")
+    )
+    levels = marks.groupBy("level").agg(F.max("asked").alias("asked"))
+    levels = levels.select("level", F.sum("asked").over(Window.orderBy("level")).cast("int").alias("band"))
+    asked = marks.where("asked = 1").join(levels, "level").select(F.col("value").alias("min_rating"), "band")
+    return asked, levels.select(F.col("level").alias("rating"), F.col("band").alias("highest"))
+
+
 def answer_requests(
     requests: DataFrame,
     movies: DataFrame,
@@ -112,10 +133,11 @@ def answer_requests(
     """Ranked rows of every valid request: request_id, rank, title, count, average.
 
     ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
-    The distinct thresholds and the largest top_n are the only values that
-    reach the driver.  Each threshold's statistics are spread over ``salts``
-    keys and the requests copied to each, so the join needs no single task per
-    threshold, however many requests there are.
+    Movies are ranked once for each distinct selection of ratings and
+    ``min_count``, as far as the largest ``top_n`` asked for, and requests
+    are joined to these short lists.  Each selection's statistics are spread
+    over ``salts`` keys, which are ranked on their own first, so no task sees
+    all movies of a selection, however many are asked for.
     """
     checked = validate_requests(requests).where("valid").select("request_id")
     valid = (
@@ -124,50 +146,37 @@ def answer_requests(
         .where(~F.isnan("min_rating"))
         .select("request_id", "min_rating", "min_count", "top_n")
     )
-    summary = valid.agg(
-        F.sort_array(F.collect_set("min_rating")).alias("thresholds"),
-        F.max("top_n").alias("max_top_n"),
-    ).first()
-    thresholds = [float(t) for t in summary["thresholds"] or []]
-    if len(thresholds) > MAX_THRESHOLDS:
-        raise ValueError(f"{len(thresholds)} distinct min_rating values exceed {MAX_THRESHOLDS}")
-    if not thresholds:
-        schema = "request_id bigint, rank int, title string, count bigint, average double"
-        return requests.sparkSession.createDataFrame([], schema)
-
-    bounds = F.array(*[F.lit(t) for t in thresholds])
-    # Index (1-based) of the highest threshold at or below the rating; 0 if none.
-    band = F.size(F.filter(bounds, lambda t: t <= F.col("rating")))
-    hist = (
-        ratings.groupBy("movie_id", "rating")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-        .withColumn("band", band)
-        .where(F.col("band") > 0)
+    hist = saved(
+        ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     )
-    per_threshold = (
-        hist.select("movie_id", F.explode(F.sequence(F.lit(1), F.col("band"))).alias("t_idx"), "n", "s")
-        .groupBy("movie_id", "t_idx")
+    asked, values = _bands(valid.select("min_rating").distinct(), hist.select("rating").distinct())
+    wanted = saved(valid.join(asked, "min_rating").select("request_id", "band", "min_count", "top_n"))
+    per_band = (
+        hist.join(values, "rating")
+        .where("highest > 0")
+        .select("movie_id", F.explode(F.sequence(F.lit(1), F.col("highest"))).alias("band"), "n", "s")
+        .groupBy("movie_id", "band")
         .agg(F.sum("n").cast("bigint").alias("count"), F.sum("s").alias("_s"))
-        .select("movie_id", "t_idx", "count", (F.col("_s") / F.col("count")).alias("average"))
+        .select("movie_id", "band", "count", (F.col("_s") / F.col("count")).alias("average"))
+        .withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(int(salts))).cast("int"))
     )
-    t_index = F.array_position(bounds, F.col("min_rating")).cast("int")
-    req = valid.withColumn("t_idx", t_index)
-    # A join keyed by a handful of threshold indexes alone would send each
-    # threshold's statistics of every movie to one task.
-    n = max(1, int(salts))
-    salted = per_threshold.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(n)))
-    copies = req.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    lists = (
+        wanted.select("band", "min_count")
+        .distinct()
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(int(salts) - 1))))
     )
-    matched = salted.join(copies, ["t_idx", "_salt"]).drop("_salt")
-    qualifying = matched.where(F.col("count") >= F.col("min_count")).join(
-        movies.select("movie_id", "title"), "movie_id"
+    ranked = (
+        per_band.join(lists, ["band", "_salt"])
+        .where(F.col("count") >= F.col("min_count"))
+        .join(movies.select("movie_id", "title"), "movie_id")
     )
-    # A constant bound first (cut per task before the shuffle), then each
-    # request's own top_n.
-    ranked = top_k_per_group(qualifying, ["request_id"], rank_order(), int(summary["max_top_n"]), "rank")
-    return ranked.where(F.col("rank") <= F.col("top_n")).select(
-        "request_id", "rank", "title", "count", "average"
+    longest = wanted.agg(F.max("top_n")).first()[0] or 0
+    for group in (["band", "min_count", "_salt"], ["band", "min_count"]):
+        ranked = top_k_per_group(ranked, group, rank_order(), longest, "rank")
+    return (
+        wanted.join(ranked, ["band", "min_count"])
+        .where(F.col("rank") <= F.col("top_n"))
+        .select("request_id", "rank", "title", "count", "average")
     )
 
 
@@ -177,23 +186,22 @@ NO_VALID_RATINGS = "No valid ratings loaded"
 NO_MOVIES_MEET_CRITERIA = "No movies meet criteria"
 
 
-def _inside(root: str, relative: str) -> str | None:
-    """``root``/``relative`` when ``relative`` stays inside ``root``, else None.
+def _target(path: str, root: str, allowed: Sequence[str]) -> str | None:
+    """The folder that ``path`` names, or None where it must not be written.
 
-    Absolute paths, URLs and components starting with '.' or '_' (which
+    Relative paths lie under ``root``; absolute paths and URLs must lie under
+    one of the ``allowed`` folders.  Components starting with '.' or '_' (which
     include '..' and the job's own ``_state`` folder) are refused.
     """
-    parts = [p for p in relative.split("/") if p]
-    if relative.startswith("/") or "://" in relative or not parts:
-        return None
-    if any(p.startswith((".", "_")) for p in parts):
+    if path.startswith("/") or "://" in path:
+        root = next((a.rstrip("/") for a in allowed if path.startswith(a.rstrip("/") + "/")), None)
+        if root is None:
+            return None
+        path = path[len(root) :]
+    parts = [p for p in path.split("/") if p]
+    if not parts or any(p.startswith((".", "_")) for p in parts):
         return None
-    return f"{root.rstrip('/')}/{'/'.join(parts)}"
-
-
-def _has_rows(df: DataFrame) -> bool:
-    """Whether ``df`` has a row; stops at the first one found."""
-    return len(df.limit(1).collect()) > 0
+    return f"{root}/{'/'.join(parts)}"
 
 
 def request_status(
@@ -206,52 +214,31 @@ def request_status(
     no valid movies, no valid ratings, no rating at or above min_rating --
     which includes a NaN min_rating -- or no movie meeting the criteria).
 
-    The stage of an empty request is found with probes that stop at the
-    first matching row (any movie, any rating, any rating at or above each
-    distinct threshold of an empty request), and only when some valid
-    request came back empty; the request rows involved are at most the
-    number of requests.
+    The stage of an empty request follows from whether there is any movie and
+    from the highest rating, which are looked up only when some valid request
+    came back empty.
     """
     checked = validate_requests(requests)
     params = requests.dropDuplicates(["request_id"]).select("request_id", "output_path", "min_rating")
     answered = answers.select("request_id").distinct().withColumn("_answered", F.lit(True))
     base = checked.join(params, "request_id").join(answered, "request_id", "left")
-    empty = base.where(F.col("valid") & F.col("_answered").isNull()).select("request_id", "min_rating")
-    spark = requests.sparkSession
-    messages = []
-    empty_rows = empty.collect()
-    if empty_rows:
-        if not _has_rows(movies):
-            stage = NO_VALID_MOVIES
-        elif not _has_rows(ratings):
-            stage = NO_VALID_RATINGS
+    empty = F.col("valid") & F.col("_answered").isNull()
+    reason = F.lit(None).cast("string")
+    if not base.where(empty).isEmpty():
+        highest = ratings.agg(F.max("rating")).first()[0]
+        if movies.isEmpty():
+            reason = F.lit(NO_VALID_MOVIES)
+        elif highest is None:
+            reason = F.lit(NO_VALID_RATINGS)
         else:
-            stage = None
-        reached = {}
-        for row in empty_rows:
-            t = row["min_rating"]
-            if stage is not None:
-                message = stage
-            else:
-                if t not in reached:
-                    reached[t] = not math.isnan(t) and _has_rows(
-                        ratings.where(F.col("rating") >= F.lit(float(t)))
-                    )
-                # The threshold is printed as a double is ('3.0', 'NaN').
-                shown = "NaN" if math.isnan(t) else repr(float(t))
-                message = NO_MOVIES_MEET_CRITERIA if reached[t] else f"No ratings >= {shown} found"
-            messages.append((int(row["request_id"]), message))
-    empty_messages = spark.createDataFrame(messages, "request_id bigint, _empty_message string")
-    return base.join(empty_messages, "request_id", "left").select(
+            # NaN counts as higher than any number.
+            unreached = F.concat(F.lit("No ratings >= "), F.col("min_rating").cast("string"), F.lit(" found"))
+            reason = F.when(F.col("min_rating") > highest, unreached).otherwise(NO_MOVIES_MEET_CRITERIA)
+    return base.select(
         "request_id",
         "output_path",
-        F.when(~F.col("valid"), F.lit("invalid"))
-        .when(F.col("_answered").isNotNull(), F.lit("answered"))
-        .otherwise(F.lit("empty"))
-        .alias("status"),
-        F.when(~F.col("valid"), F.col("message"))
-        .when(F.col("_answered").isNull(), F.col("_empty_message"))
-        .alias("message"),
+        F.when(~F.col("valid"), "invalid").when(empty, "empty").otherwise("answered").alias("status"),
+        F.when(~F.col("valid"), F.col("message")).when(empty, reason).alias("message"),
     )
 
 
@@ -262,6 +249,7 @@ def publish_answers(
     ratings: DataFrame,
     output_root: str,
     parallel_writes: int = 8,
+    allowed_roots: Sequence[str] = (),
 ) -> DataFrame:
     """Write all answers, each answered request's files and every request's status.
 
@@ -269,10 +257,11 @@ def publish_answers(
     which the later steps read instead of recomputing the ranking.  Rows of request
     ``r`` then go to ``<output_root>/<output_path>/top_movies.csv`` (one headed
     CSV file in rank order) and ``.../top_movies.json`` (JSON Lines),
-    replacing earlier output there.  An output path that would leave
-    ``output_root`` or reach the job's own folder (absolute, a URL, or a
-    component starting with '.' or '_') is not written and its request is
-    recorded as 'refused'.  The status of every request (see
+    replacing earlier output there.  An absolute path or URL is written if it
+    lies under one of ``allowed_roots``.  A path outside these folders, or with a
+    component starting with '.' or '_', is not written and its request is
+    recorded as 'refused'; so are all but the smallest request id where several
+    name the same folder.  The status of every request (see
     ``request_status``) goes to ``<output_root>/_state/request_status``; the
     stored answers are returned.
 
@@ -291,14 +280,18 @@ def publish_answers(
     stored = spark.read.parquet(f"{state}/answers")
     status = request_status(requests, stored, movies, ratings)
     targets = status.where(F.col("status") == "answered").select("request_id", "output_path").collect()
-    refused = []
-
-    def write(target) -> None:
-        folder = _inside(root, target["output_path"])
+    folders, refused = {}, []
+    for request, path in sorted(targets):
+        folder = _target(path, root, allowed_roots)
         if folder is None:
-            refused.append(target["request_id"])
-            return
-        rows = stored.where(F.col("request_id") == F.lit(target["request_id"]))
+            refused.append((request, "Output path is outside the output folder"))
+        elif folder in folders:
+            refused.append((request, f"Output path is taken by request {folders[folder]}"))
+        else:
+            folders[folder] = request
+
+    def write(folder: str) -> None:
+        rows = stored.where(F.col("request_id") == F.lit(folders[folder]))
         write_csv(rows, f"{folder}/top_movies.csv")
         write_jsonl(rows, f"{folder}/top_movies.json")
 
@@ -307,18 +300,16 @@ def publish_answers(
     stored.persist()
     try:
         with ThreadPoolExecutor(max_workers=max(1, int(parallel_writes))) as pool:
-            list(pool.map(write, targets))
+            list(pool.map(write, folders))
     finally:
         stored.unpersist()
 
-    refused_ids = spark.createDataFrame([(int(i),) for i in refused], "request_id bigint")
-    recorded = status.join(refused_ids.withColumn("_refused", F.lit(True)), "request_id", "left").select(
+    reasons = spark.createDataFrame(refused, "request_id bigint, _refused string")
+    recorded = status.join(reasons, "request_id", "left").select(
         "request_id",
         "output_path",
-        F.when(F.col("_refused"), F.lit("refused")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("_refused"), F.lit("Output path is outside the output folder"))
-        .otherwise(F.col("message"))
-        .alias("message"),
+        F.when(F.col("_refused").isNotNull(), "refused").otherwise(F.col("status")).alias("status"),
+        F.coalesce("_refused", "message").alias("message"),
     )
     recorded.write.mode("overwrite").parquet(f"{state}/request_status")
     return stored
