@@ -2,7 +2,8 @@
 
 A text becomes a template: numbers, units after numbers, and names inside
 sentences turn into typed placeholders, and the other words lose case and
-punctuation.  Windows of five template words meet by their hash.  A document
+punctuation.  Windows of five template words meet by their hash; a shorter item
+is one window, and documents have windows of its length too.  A document
 that holds enough of an item's windows is then checked slot by slot: along one
 alignment, the same value in the item must always stand for the same value in
 the document, as it does in a copied or re-parameterised question.
@@ -58,19 +59,48 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(f"[{NUMBER}{UNIT}{NAME}]")
 
 
+def _as_written(text: Column) -> Column:
+    """The words behind ``template_words``, with values in place of placeholders."""
+    return F.transform(template_words(text, keep_values=True), lambda word: F.translate(word, NUMBER + UNIT + NAME, ""))
+
+
+def _short_hashes(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """Hashes of the documents' windows of the given lengths: ``doc``, ``doc_at`` and ``hash``.
+
+    A window is read as a template, as a template whose first word is no name
+    (an item's first word has a capital letter anyway), and as written.
+    """
+    words = docs.select("doc", template_words(F.col("text")).alias("words"), _as_written(F.col("text")).alias("written"))
+    sized = words.withColumn("length", F.explode(F.lit(lengths))).where(F.size("words") >= F.col("length"))
+    readings = lambda at: F.array_distinct(
+        F.array(
+            F.xxhash64(F.slice("words", at, F.col("length"))),
+            F.xxhash64(F.concat(F.slice("written", at, F.lit(1)), F.slice("words", at + 1, F.col("length") - 1))),
+            F.xxhash64(F.slice("written", at, F.col("length"))),
+        )
+    )
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
+    return sized.select("doc", F.posexplode(F.transform(starts, readings)).alias("doc_at", "hashes")).select(
+        "doc", "doc_at", F.explode("hashes").alias("hash")
+    )
+
+
 def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Each item's telling windows: ``item``, ``item_at``, ``hash`` and their number ``of``.
+    """Each item's telling windows: ``item``, ``item_at``, ``hash``, the item's ``length`` and their number ``of``.
 
     The first word of a longer item is left out: inside a document its capital
-    letter may make it look like a name.
+    letter may make it look like a name.  An item of one window with too few
+    words beside its placeholders is searched as written.
     """
-    words = items.select(F.col(id_col).alias("item"), template_words(whole_text(text_col)).alias("words"))
-    windows = words.select("item", "words", F.posexplode(_window_hashes("words")).alias("item_at", "hash"))
-    plain = F.filter(F.slice("words", F.col("item_at") + 1, F.lit(WINDOW)), lambda word: ~_is_slot(word))
-    telling = windows.where(
-        (F.size(plain) >= F.least(F.lit(LEAST_WORDS), F.size("words")))
-        & ((F.col("item_at") > 0) | (F.size("words") <= WINDOW))
-    ).drop("words")
+    text = whole_text(text_col)
+    words = items.select(F.col(id_col).alias("item"), template_words(text).alias("words"), _as_written(text).alias("written"))
+    windows = words.select("item", "words", "written", F.posexplode(_window_hashes("words")).alias("item_at", "hash"))
+    plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, F.lit(WINDOW)), lambda word: ~_is_slot(word)))
+    tells = plain >= F.least(F.lit(LEAST_WORDS), F.size("words"))
+    one_window = F.size("words") <= WINDOW
+    telling = windows.where((tells & (F.col("item_at") > 0)) | (one_window & (plain > 0))).select(
+        "item", "item_at", F.when(tells, F.col("hash")).otherwise(F.xxhash64("written")).alias("hash"), F.size("words").alias("length")
+    )
     total = telling.groupBy("item").agg(F.count_distinct("item_at").alias("of"))
     return telling.distinct().join(total, "item")
 
@@ -114,9 +144,9 @@ def find_leaks(
     """Documents that hold benchmark items: the id, ``item`` and ``share``.
 
     ``share`` is the part of the item's windows found with consistent slots.
-    Null and empty texts hold nothing.  Items with fewer than five words are
-    one window; an item of placeholders only cannot be told from any other and
-    is not searched.  Repeated documents are each found; repeated items count
+    Null and empty texts hold nothing.  Items of up to five words are one
+    window; an item of placeholders only cannot be told from any other and is
+    not searched.  Repeated documents are each found; repeated items count
     once.
     """
     docs = docs.select(F.col(id_col).alias("doc"), whole_text(text_col).alias("text"))
@@ -126,6 +156,10 @@ def find_leaks(
     hashes = docs.select("doc", template_words(F.col("text")).alias("words")).select(
         "doc", F.posexplode(_window_hashes("words")).alias("doc_at", "hash")
     )
+    # At most five values.
+    lengths = [row.length for row in windows.where(F.col("length") <= WINDOW).select("length").distinct().collect()]
+    if lengths:
+        hashes = hashes.unionByName(_short_hashes(docs, lengths))
     hits = saved(hashes.join(windows, "hash").select("doc", "doc_at", "item", "item_at", "of"))
     enough = F.count_distinct("item_at") >= F.max("of") * least_share
     likely = hits.groupBy("doc", "item").agg(enough.alias("enough")).where("enough").drop("enough")
