@@ -5,8 +5,9 @@ sentences turn into typed placeholders, and the other words lose case and
 punctuation.  Windows of five template words meet by their hash; a shorter item
 is one window, and documents have windows of its length too.  A document
 that holds enough of an item's windows is then checked slot by slot: along one
-alignment, the same value in the item must always stand for the same value in
-the document, as it does in a copied or re-parameterised question.
+alignment, the same value in the item should always stand for the same value in
+the document, as it does in a copied or re-parameterised question.  Windows that
+hold another value do not count.
 """
 
 from __future__ import annotations
@@ -106,7 +107,11 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
 
 
 def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Item windows per document that lie on alignments with consistent slots."""
+    """Item windows per document whose slots agree with the rest of their alignment.
+
+    Where a value of the item stands for several values, the one in most windows
+    holds and the windows with another are left out.
+    """
     doc_words = docs.join(pairs.select("doc").distinct(), "doc", "left_semi").select(
         "doc", template_words(F.col("text"), keep_values=True).alias("doc_words")
     )
@@ -124,12 +129,12 @@ def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFram
         "doc", "item", "of", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"), F.explode_outer(slots).alias("slot")
     )
     line = ["doc", "item", "shift"]
-    clashes = (
-        aligned.groupBy(*line, "slot.theirs")
-        .agg(F.count_distinct("slot.ours").alias("values"))
-        .where(F.col("values") > 1)
-    )
-    return aligned.join(clashes, line, "left_anti")
+    values = aligned.groupBy(*line, "slot.theirs", "slot.ours").agg(F.collect_set("item_at").alias("at"))
+    usual = F.max(F.struct(F.size("at").alias("windows"), "ours")).alias("usual")
+    clashes = values.groupBy(*line, "theirs").agg(usual, F.collect_list(F.struct("ours", "at")).alias("all")).where(F.size("all") > 1)
+    others = F.filter("all", lambda value: value.ours != F.col("usual.ours"))
+    odd = clashes.select(*line, F.explode(F.flatten(F.transform(others, lambda value: value["at"]))).alias("item_at"))
+    return aligned.join(odd, [*line, "item_at"], "left_anti")
 
 
 def find_leaks(
