@@ -2,8 +2,8 @@
 and item-based collaborative-filtering recommendations.
 
 Everything is a join or an aggregation keyed by user or movie; no step
-gathers a user's or a movie's ratings in one place, and no user is scored
-against the whole catalogue.
+gathers a user's or a movie's ratings in one place, and a user is scored only
+against movies similar to a rated one.
 """
 
 from __future__ import annotations
@@ -138,18 +138,16 @@ def recommend_from_neighbours(
 ) -> DataFrame:
     """Item-based collaborative filtering: top-``k`` unrated movies per user.
 
-    The model is item-based k-nearest-neighbour filtering: ``neighbours``
-    holds each movie's most similar movies (movie_id, other_movie_id,
-    similarity), the neighbourhood that defines the model.  A movie's score
-    for a user is the similarity-weighted mean of the user's ratings (one
-    per pair, from ``latest``) of the rated movies whose neighbourhood holds
-    it, over positive similarities, shrunk towards zero as if ``SHRINKAGE``
+    ``neighbours`` holds each movie's similar movies (movie_id,
+    other_movie_id, similarity), however many.  A movie's score for a user is
+    the similarity-weighted mean of the user's ratings (one per pair, from
+    ``latest``) of the rated movies similar to it, over positive similarities,
+    shrunk towards zero as if ``SHRINKAGE``
     more similarity had no rating.  So more, and more similar, rated movies
     raise a score, and a user with one rating gets the movies most similar to
-    the rated one in order.  A movie in no such neighbourhood has no
-    score under the model.  So scores come from a join of the user's ratings
-    with the neighbour table and a keyed aggregate, never from scoring users
-    against the whole catalogue.  Movies the user rated and movies missing
+    the rated one in order.  A movie similar to none of the user's has no
+    score.  Scores come from a join of the user's ratings with the neighbour
+    table and a keyed aggregate.  Movies the user rated and movies missing
     from the catalogue are removed; the per-user top-k is a window with a
     constant bound.
     """

@@ -16,7 +16,7 @@ from marquee.operators import validation as v
 from marquee.plans import loads
 from marquee.plans import top_movies as flagship
 from marquee.sources import line_tables, schemas
-from marquee.storage import job_folder
+from marquee.storage import job_folder, saved
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -358,13 +358,14 @@ def predict_held_out_ratings(spark, data_dir):
 
 
 def recommend_movies_for_users(spark, data_dir):
-    """Top 10 unrated catalogue movies per user from item-item neighbours."""
+    """Top 10 unrated catalogue movies per user from all similar movie pairs."""
     from marquee.operators.prediction import recommend_from_neighbours
     from marquee.operators.similarity import similar_movie_pairs as pairs
-    from marquee.operators.similarity import similar_movies_top_k as top_k
+    from marquee.operators.similarity import similar_movies
 
     latest = activity.latest_rating_per_pair(ratings(spark, data_dir))
-    neighbours = top_k(pairs(latest, 10), 20)
+    # Stored, as both sides of each pair are read.
+    neighbours = similar_movies(saved(pairs(latest, 10)))
     return recommend_from_neighbours(latest, neighbours, movies(spark, data_dir), 10)
 
 
