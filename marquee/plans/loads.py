@@ -2,12 +2,14 @@
 
 Beside the clean rows, a load stores the rejected rows with their reasons, the
 total, valid and failed counts, and for ratings the number of valid rows per
-rating value.  Input that cannot be read gives an empty load with the error
-text and the failed count 2**63 - 1 instead of raising.
+rating value.  Missing or damaged input gives an empty load with the error text
+and the failed count 2**63 - 1 instead of raising.  Any other failure, such as
+lost executors or a full disk, says nothing about the input and is raised.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -18,8 +20,22 @@ from pyspark.sql.types import StructType
 
 from marquee.operators import validation as v
 
-#: Errors of planning a read, and of reading damaged files in tasks.
-READ_ERRORS = (PySparkException, Py4JJavaError)
+#: Spark's error conditions for missing paths, folders without readable files and damaged files.
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE")
+#: Causes that can stop the reading of a sound file.
+CONNECTION_ERRORS = ("java.net.", "org.apache.hadoop.net.", "org.apache.hadoop.ipc.")
+
+
+def _is_unreadable(error: PySparkException | Py4JJavaError) -> bool:
+    """Whether the input is missing or damaged, by the conditions of the error and its causes."""
+    if isinstance(error, PySparkException) and (error.getCondition() or "").split(".")[0] in UNREADABLE:
+        return True
+    causes, cause = [], getattr(error, "java_exception", None)
+    while cause is not None:
+        causes.append(cause.toString())
+        cause = cause.getCause()
+    conditions = {found[1] for text in causes if (found := re.match(r"[\w.$]+: \[([A-Z_]+)", text))}
+    return not conditions.isdisjoint(UNREADABLE) and not any(text.startswith(CONNECTION_ERRORS) for text in causes)
 
 
 def unreadable(spark: SparkSession, error: Exception, raw: StructType, clean: StructType, source: str) -> v.ValidatedLoad:
@@ -45,7 +61,9 @@ def load(
         loaded = validate(read())
         loaded.counts()
         return loaded
-    except READ_ERRORS as error:
+    except (PySparkException, Py4JJavaError) as error:
+        if not _is_unreadable(error):
+            raise
         return unreadable(spark, error, raw, clean, source)
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from marquee.plans.job import load_movies_files, load_ratings_files
+from marquee.operators import validation
 from marquee.operators.validation import UNREADABLE_FAILED
+from marquee.plans.job import load_movies_files, load_ratings_files
+from marquee.plans.loads import load as load_validated
+from marquee.sources.schemas import RATINGS, RAW_RATINGS_CSV
 
 
 def _file(folder: str, name: str, lines: list[str]) -> str:
@@ -54,3 +60,21 @@ def test_unreadable_path_reports_without_raising(spark, scratch, loader):
     assert load.error
     assert load.counts() == (0, 0, UNREADABLE_FAILED)
     assert load.clean.count() == 0
+
+
+def test_damage_inside_a_file_is_reported(spark, scratch):
+    # Made-up damage: a compressed file cut off in the middle.
+    lines = "\n".join([RATING_HEADER, *(f"{i},{i * i},4.0,{i * 7919}" for i in range(20_000))])
+    with open(f"{scratch}/ratings.csv.gz", "wb") as file:
+        file.write(gzip.compress(lines.encode())[:50_000])
+    load = load_ratings_files(spark, scratch)
+    assert load.error and load.counts() == (0, 0, UNREADABLE_FAILED)
+
+
+def test_failures_besides_the_input_are_raised(spark):
+    # A made-up failure while rows are counted.
+    failing = lambda: spark.range(3).select(
+        *(F.when(F.col("id") < 5, F.raise_error(F.lit("no space left"))).cast(f.dataType).alias(f.name) for f in RAW_RATINGS_CSV)
+    )
+    with pytest.raises(PySparkException, match="no space left"):
+        load_validated(spark, failing, validation.validate_ratings, RAW_RATINGS_CSV, RATINGS, "ratings")
