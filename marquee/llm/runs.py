@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_root(spark)}/marquee/archives/{uuid.uuid4().hex}"
     warc.write_archives(_table(spark, folder, "pages"), path)
     back = warc.read_archives(spark, path)
-    page = lambda column: F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("long")
+    page = lambda column: F.nullif(F.regexp_extract(column, "<urn:page:(-?[0-9]+)[;>]", 1), F.lit("")).cast("long")
     revisit = F.col("type") == "revisit"
     return back.select(
         page("record_id").alias("page_id"),

@@ -16,7 +16,7 @@ import gzip
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -59,8 +59,27 @@ def _chunked(payload: Column) -> Column:
     return F.concat(F.array_join(framed, ""), F.lit(f"0{END}{END}"))
 
 
-def _record_id(page: Column | str) -> Column:
-    return F.concat(F.lit("<urn:page:"), page, F.lit(">"))
+def _page_name(page: str) -> Column:
+    return F.coalesce(F.concat(F.lit("urn:page:"), F.col(page).cast("string")), F.lit("urn:no-page"))
+
+
+def _copy_name(name: str, digest: str, number: Column) -> Column:
+    """The name of one of several rows that share a page id."""
+    return F.concat_ws(";", name, digest, number.cast("string"))
+
+
+def _with_names(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``record``, a name that no other row has.
+
+    It is the page's name, and for the ``repeated`` ones also the payload's
+    digest and a number among the rows that share both.
+    """
+    single = pages.join(repeated, "name", "left_anti").withColumn("record", F.col("name"))
+    if repeated.isEmpty():
+        return single
+    number = F.row_number().over(Window.partitionBy("name", "digest").orderBy("uri"))
+    several = pages.join(repeated, "name", "left_semi").withColumn("number", number)
+    return single.unionByName(several.withColumn("record", _copy_name("name", "digest", F.col("number"))).drop("number"))
 
 
 def write_archives(
@@ -75,7 +94,8 @@ def write_archives(
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES`` bytes, the
     one with the smallest id holds it.  Null payloads count as empty, null
-    addresses as empty text.
+    addresses as empty text.  Rows that repeat an id or have none are records of
+    their own.
     """
     pages = pages.select(
         F.col(id_col).alias("id"),
@@ -83,9 +103,12 @@ def write_archives(
         whole_text(payload_col).alias("payload"),
     )
     # Stored first, so that Spark broadcasts the shared digests only at a known small size.
-    shared = saved(revisits(pages)).withColumnRenamed("digest", "shared")
-    digest = F.sha2("payload", 256)
-    judged = pages.withColumn("digest", digest).join(
+    named = pages.withColumn("name", _page_name("id"))
+    repeated = saved(named.groupBy("name").count().where("count > 1").select("name"))
+    firsts = revisits(pages).withColumn("name", _page_name("first_id")).join(repeated.withColumn("several", F.lit(True)), "name", "left")
+    first = F.when(F.col("several"), _copy_name("name", "digest", F.lit(1))).otherwise(F.col("name"))
+    shared = saved(firsts.select(F.col("digest").alias("shared"), "first_id", first.alias("first_record")))
+    judged = _with_names(named.withColumn("digest", F.sha2("payload", 256)), repeated).join(
         shared, (F.col("digest") == F.col("shared")) & (F.octet_length("payload") >= LEAST_REVISIT_BYTES), "left"
     )
     again = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("id"))
@@ -93,25 +116,26 @@ def write_archives(
     body = F.when(
         again, F.concat(F.lit(f"{http}Content-Length: "), F.octet_length("payload"), F.lit(END + END))
     ).otherwise(F.concat(F.lit(f"{http}Transfer-Encoding: chunked{END}{END}"), _chunked(F.col("payload"))))
-    blocks = judged.select("id", "uri", "digest", F.when(again, F.col("first_id")).alias("first_id"), body.cast("binary").alias("body"))
+    blocks = judged.select("record", "uri", "digest", F.when(again, F.col("first_record")).alias("first_record"), body.cast("binary").alias("body"))
     parts = blocks.select(
-        "id", "uri", "digest", "first_id", F.octet_length("body").alias("total"), F.posexplode(_pieces(F.col("body"), SEGMENT_BYTES)).alias("at", "part")
+        "record", "uri", "digest", "first_record", F.octet_length("body").alias("total"), F.posexplode(_pieces(F.col("body"), SEGMENT_BYTES)).alias("at", "part")
     )
     more = F.col("total") > SEGMENT_BYTES
     goes_on = F.col("at") > 0
     last = (F.col("at") + 1) * SEGMENT_BYTES >= F.col("total")
+    in_brackets = lambda *name: F.concat(F.lit("<"), *name, F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
-    kind = F.when(goes_on, "continuation").when(F.col("first_id").isNotNull(), "revisit").otherwise("response")
+    kind = F.when(goes_on, "continuation").when(F.col("first_record").isNotNull(), "revisit").otherwise("response")
     head = F.concat_ws(
         "",
         F.lit(f"WARC/1.1{END}"),
         line("WARC-Type", kind),
-        line("WARC-Record-ID", F.when(goes_on, F.concat(F.lit("<urn:page:"), "id", F.lit(":"), F.col("at") + 1, F.lit(">"))).otherwise(_record_id("id"))),
+        line("WARC-Record-ID", F.when(goes_on, in_brackets("record", F.lit(":"), F.col("at") + 1)).otherwise(in_brackets("record"))),
         F.lit(f"WARC-Date: {captured_at}{END}"),
         line("WARC-Target-URI", F.col("uri")),
         F.when(~goes_on, line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest"))),
-        F.when(~goes_on, line("WARC-Refers-To", _record_id("first_id"))),
-        F.when(goes_on, line("WARC-Segment-Origin-ID", _record_id("id"))),
+        F.when(~goes_on, line("WARC-Refers-To", in_brackets("first_record"))),
+        F.when(goes_on, line("WARC-Segment-Origin-ID", in_brackets("record"))),
         F.when(more, line("WARC-Segment-Number", (F.col("at") + 1).cast("string"))),
         F.when(more & last, line("WARC-Segment-Total-Length", F.col("total").cast("string"))),
         F.lit(f"Content-Type: application/http;msgtype=response{END}"),

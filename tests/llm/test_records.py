@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import chat, mixing, warc
+from marquee.llm import chat, mixing, runs, warc
 
 
 def targets(sizes):
@@ -90,6 +90,21 @@ def test_archives_give_back_every_page(spark, scratch):
             assert (rows[page].type, rows[page].payload) == ("response", payload)
 
 
+def test_archives_with_repeated_and_missing_page_ids(spark, scratch):
+    long, other = "ü" * 20_000, "é" * 30_000
+    pages = [(7, "u", long), (7, "u", long), (7, "u", other), (9, "u", other), (None, "u", "x" * 50_000), (None, None, None), (8, "u", "short")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    warc.write_archives(spark.read.parquet(f"{scratch}/pages.parquet"), f"{scratch}/archive")
+    rows = warc.read_archives(spark, f"{scratch}/archive").collect()
+    holders = {r.record_id: r.payload for r in rows if r.type == "response"}
+    assert len({r.record_id for r in rows}) == len(pages)
+    assert sorted(holders.values()) == sorted((t or "").encode() for i, _, t in pages if i != 9)
+    assert [holders[r.refers_to] for r in rows if r.type == "revisit"] == [other.encode()]
+    told = [(r.page_id, r.payload_bytes, r.refers_to) for r in runs.archived_pages(spark, scratch).collect()]
+    expected = [(i, len((t or "").encode()), 7 if i == 9 else None) for i, _, t in pages]
+    assert sorted(told, key=str) == sorted(expected, key=str)
+
+
 def test_damaged_segments_and_chunks(spark):
     # Made-up records: whole, with a gap, and with a wrong total length.
     rows = [("a", 2, 6, b"def"), ("a", 1, None, b"abc"), ("b", 1, None, b"abc"), ("b", 3, 6, b"def"), ("c", 1, None, b"abc"), ("c", 2, 9, b"def")]
