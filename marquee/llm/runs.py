@@ -16,6 +16,7 @@ from marquee.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    lattice,
     line_dedup,
     mixing,
     secrets,
@@ -74,6 +75,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and near-duplicate group; the first of a group is kept."""
+    found = lattice.near_duplicates(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines before, lines dropped and a digest of what stays of each document."""
     kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
