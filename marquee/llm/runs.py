@@ -19,6 +19,8 @@ from marquee.llm import (
     lattice,
     line_dedup,
     mixing,
+    prefix_trie,
+    repeats,
     secrets,
     simhash,
     toxicity,
@@ -123,6 +125,26 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The trie of beginnings, with characters standing for the tokens saved."""
+    return prefix_trie.build_trie(conversations).withColumnRenamed("saved_chars", "saved_tokens")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of what stays without them."""
+    longest = F.expr("array_sort(runs, (a, b) -> CASE WHEN a.length > b.length THEN -1 WHEN a.length < b.length THEN 1 ELSE 0 END)")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = repeats.find_runs(docs).withColumn("longest", F.get(longest, F.lit(0)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _remainder(divisor: int) -> Column:
     """Which of ``divisor`` folds a document belongs to."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
