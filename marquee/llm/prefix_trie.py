@@ -128,9 +128,11 @@ def _range_nodes(table: pa.Table, part: int) -> pa.Table:
     table = table.combine_chunks()
     ids, turns, chars = (table[name].chunk(0) for name in ("id", "turns", "chars"))
     ids, sizes = ids.to_numpy(), chars.value_lengths().to_numpy().astype(np.int64)
-    turns, chars = turns.flatten().to_numpy().reshape(-1, 2), chars.flatten().to_numpy()
+    # One more turn at the end, as there may be none at all.
+    turns = np.append(turns.flatten().to_numpy(), [0, 0]).reshape(-1, 2)
+    chars = chars.flatten().to_numpy()
     begins = np.cumsum(sizes) - sizes
-    order = _sorted_rows(turns, begins, sizes, ids) if len(turns) else np.argsort(ids)
+    order = _sorted_rows(turns, begins, sizes, ids)
     ids, sizes, begins = ids[order], sizes[order], begins[order]
 
     def values(depth: int, rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -149,7 +151,7 @@ def _range_nodes(table: pa.Table, part: int) -> pa.Table:
         told = ",".join(map(str, ids[a:b].tolist()))
         ends[last[a]] = told if nodes["side"][last[a]] >= 0 else hashlib.sha256(told.encode()).hexdigest()
     place = begins[nodes["row"]] + nodes["depth"] - 1
-    turn = np.where(nodes["depth"][:, None] > 0, turns[np.maximum(place, 0)] if len(turns) else 0, 0)
+    turn = np.where(nodes["depth"][:, None] > 0, turns[np.maximum(place, 0)], 0)
     above = np.maximum(nodes["parent"], 0)
     top = nodes["parent"] < 0
     columns = {name: nodes[name] for name in ("depth", "conv_id", *_SUMS, "chars", "side")} | {
