@@ -42,10 +42,12 @@ CLASSES = (
 ALLOWED = (
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^(?:[A-Za-z]+|[0-9]+)(?:[/_-]+(?:[A-Za-z]+|[0-9]+))*[/_-]*$",
+    r"^(?=[A-Za-z0-9])(?!.*(?:[+]|[A-Za-z][0-9]|[0-9][A-Za-z]))",
     r"(?i)example|sample|placeholder|changeme|xxxxx|12345678",
 )
 WINDOW = 20
+#: Characters of a token over which a window slides before the next piece starts.
+PIECE = 100
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -85,7 +87,15 @@ def window_entropy(token: Column, width: int = WINDOW) -> Column:
     only the terms of the entering and the leaving character change in a step.
     Tokens shorter than the window have entropy 0.
     """
+    return F.array_max(F.transform(_pieces(token, width), lambda piece: _piece_entropy(piece, width)))
 
+
+def _pieces(token: Column, width: int) -> Column:
+    """Overlapping pieces of which one holds each window, so work grows with the length and not faster."""
+    return F.regexp_extract_all(token, F.lit(f"(?=(.{{1,{PIECE + width - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+
+
+def _piece_entropy(token: Column, width: int) -> Column:
     def step(state: Column, i: Column) -> Column:
         leaving = F.when(i > width, F.substring(token, i - width, F.lit(1))).otherwise(F.lit(""))
         before = F.substring(token, F.greatest(i - width, F.lit(1)), F.least(i - 1, F.lit(width)))
@@ -110,7 +120,9 @@ def _is_random(token: Column) -> Column:
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         least = F.when(token.rlike(pattern), F.lit(bits)).otherwise(least)
-    return F.when(allowed, F.lit(False)).otherwise(window_entropy(token) >= least)
+    # The first random window settles it.
+    random = F.exists(_pieces(token, WINDOW), lambda piece: _piece_entropy(piece, WINDOW) >= least)
+    return F.when(allowed, F.lit(False)).otherwise(random)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,7 +131,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A span has ``start`` and ``end`` in code points, end exclusive, and
     ``kind``, the position in ``KINDS``.  Matches of one kind never overlap.
     Random tokens are reported where no other kind found anything.  Null texts
-    count as empty; every row gives one row.
+    count as empty; every row gives one row.  Tokens may be of any length, such
+    as an image written into a page.
     """
     text = F.col("text")
     any_match = lambda match: F.lit(True)
