@@ -1,251 +1,196 @@
 """Incremental jobs that keep tables current across runs.
 
-Exactly-once without a transactional table format: every run writes its
-output into folders numbered by a batch (or version) and overwrites them
-whole, then records the batch in a ledger or commit table as its last step.
-Readers only trust committed batches.  A run that stops halfway leaves
-uncommitted folders that the next run, taking the same number, overwrites,
-so nothing is lost or counted twice.
+Each job keeps its tables and the ledger of what it has taken in under one
+folder, and changes them in one commit (see ``marquee.versions``).  So a file
+or batch counts exactly once, wherever a run stops, and a run without new
+input changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import split_genres, strip_control
-from marquee.functions.time import rated_year, year_index
+from marquee.functions.time import rated_year
 from marquee.operators import validation as v
-from marquee.sources.line_tables import (
-    file_headers,
-    scan_movie_lines,
-    scan_rating_lines,
-)
-from marquee.storage import checkpoint, read_if_there
+from marquee.sources.line_tables import file_headers, scan_movie_lines, scan_rating_lines
+from marquee.storage import saved
+from marquee.versions import Change, Tables
 
+# --- delivered files ------------------------------------------------------------------
 
-def _next_number(committed: DataFrame | None, column: str) -> int:
-    if committed is None:
-        return 0
-    top = committed.agg(F.max(column).alias("m")).first()["m"]
-    return 0 if top is None else int(top) + 1
+FILES = "file string, header string, header_ok boolean, lines_read bigint, lines_kept bigint, lines_rejected bigint"
+REJECTED = "file string, line_no int, line string, reason string"
+RATING_ROWS = "user_id bigint, movie_id bigint, rating double, ts bigint, file string"
+CATALOGUE = "movie_id bigint, title string, genres array<string>, file string, line_no int"
 
 
-# --- ingest delivered rating files ------------------------------------------------
+def _take_in(tables: Tables, change: Change, lines: DataFrame, kind: str, scan, reason: Column, clean: dict[str, Column]) -> DataFrame | None:
+    """Add the files not taken in before; return their kept rows, or None without new files.
 
+    Lines are parsed and written once, apart by whether they are kept.  Only
+    rejected ones keep their text.
+    """
+    known = tables.log(f"{kind}_files", FILES)
+    headers = saved(file_headers(lines.join(known.select("file"), "file", "left_anti"), kind))
+    if headers.isEmpty():
+        return None
+    trusted = lines.join(headers.where("header_ok").select("file"), "file", "left_semi")
+    parsed = scan(trusted, keep=("file", "line_no", "line")).withColumn("reason", reason)
+    kept = F.col("reason").isNull()
+    stored = change.append(
+        f"{kind}_lines",
+        parsed.select(
+            *(F.when(kept, value).alias(name) for name, value in clean.items()),
+            "file",
+            "line_no",
+            F.when(~kept, F.col("line")).alias("line"),
+            "reason",
+            kept.alias("kept"),
+        ),
+        "kept",
+    )
+    counts = stored.groupBy("file").agg(F.count(F.lit(1)).alias("lines_read"), F.count_if("kept").alias("lines_kept"))
+    number = lambda name: F.coalesce(name, F.lit(0))
+    change.append(
+        f"{kind}_files",
+        headers.join(counts, "file", "left").select(
+            "file",
+            "header",
+            "header_ok",
+            number("lines_read").alias("lines_read"),
+            number("lines_kept").alias("lines_kept"),
+            (number("lines_read") - number("lines_kept")).alias("lines_rejected"),
+        ),
+    )
+    return stored.where("kept")
 
-def ingest_rating_files(lines: DataFrame, store: str) -> dict[str, int]:
-    """Ingest rating files not seen before from a table of delivered lines.
 
-    ``store`` holds four tables, each partitioned by ``batch``:
+def file_ledger(tables: Tables, kind: str) -> DataFrame:
+    """Every file taken in: its header, whether it passed, and lines read, kept and rejected."""
+    return tables.log(f"{kind}_files", FILES)
 
-    * ``clean``: kept rows (user_id, movie_id, rating, ts, file);
-    * ``quarantine_lines``: rejected data lines with file, line_no and reason;
-    * ``quarantine_files``: files whose header fails, with the header;
-    * ``ledger``: per file, header_ok and the lines read, kept and rejected.
-      Writing it commits the batch; its files are never ingested again.
 
-    Returns the batch number and the number of new files.
-    """
-    spark = lines.sparkSession
-    ledger = read_if_there(spark, f"{store}/ledger")
-    batch = _next_number(ledger, "batch")
-    new = lines if ledger is None else lines.join(ledger.select("file"), "file", "left_anti")
-    headers = file_headers(new, "ratings").transform(checkpoint)
-    files = headers.count()
-    if files == 0:
-        return {"batch": batch - 1, "files": 0}
-
-    trusted = new.join(headers.where("header_ok").select("file"), "file", "left_semi")
-    parsed = scan_rating_lines(trusted, keep=("file", "line_no", "line")).withColumn(
-        "reason", v.rating_reason()
-    )
-    parsed = parsed.transform(checkpoint)
-    part = f"batch={batch}"
-    v.check_rating_columns(parsed)
-    (
-        parsed.where(F.col("reason").isNull())
-        .select(
-            F.col("user_id").cast("bigint"),
-            F.col("movie_id").cast("bigint"),
-            "rating",
-            "ts",
-            "file",
-        )
-        .write.mode("overwrite")
-        .parquet(f"{store}/clean/{part}")
-    )
-    (
-        parsed.where(F.col("reason").isNotNull())
-        .select("file", "line_no", "line", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{store}/quarantine_lines/{part}")
-    )
-    (
-        headers.where(~F.col("header_ok"))
-        .select("file", "header", F.lit("header check failed").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(f"{store}/quarantine_files/{part}")
-    )
-    per_file = parsed.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reason").isNull()).alias("lines_kept"),
-    )
-    report = headers.join(per_file, "file", "left").select(
-        "file",
-        "header_ok",
-        F.coalesce("lines_read", F.lit(0)).cast("bigint").alias("lines_read"),
-        F.coalesce("lines_kept", F.lit(0)).cast("bigint").alias("lines_kept"),
-        (F.coalesce("lines_read", F.lit(0)) - F.coalesce("lines_kept", F.lit(0)))
-        .cast("bigint")
-        .alias("lines_rejected"),
-        F.lit(batch).alias("batch"),
-    )
-    # The commit: written last, so a batch without ledger rows is ignored.
-    report.drop("batch").write.mode("overwrite").parquet(f"{store}/ledger/{part}")
-    return {"batch": batch, "files": files}
+def refused_files(tables: Tables, kind: str) -> DataFrame:
+    """Files that gave no rows because their header fails, with the reason."""
+    return file_ledger(tables, kind).where("not header_ok").select("file", "header", F.lit("header check failed").alias("reason"))
 
 
-def ingested_ratings(spark: SparkSession, store: str) -> DataFrame:
-    """Kept rows of all committed batches: user_id, movie_id, rating, ts, file."""
-    ledger = read_if_there(spark, f"{store}/ledger")
-    clean = read_if_there(spark, f"{store}/clean")
-    if ledger is None or clean is None:
-        return spark.createDataFrame(
-            [], "user_id bigint, movie_id bigint, rating double, ts bigint, file string"
-        )
-    committed = ledger.select("batch").distinct()
-    return clean.join(committed, "batch", "left_semi").select(
-        "user_id", "movie_id", "rating", "ts", "file"
-    )
+def rejected_lines(tables: Tables, kind: str) -> DataFrame:
+    """Lines that no rule let pass, with the first reason."""
+    return tables.log(f"{kind}_lines", f"{REJECTED}, kept boolean").where("not kept").drop("kept")
 
 
-# --- upsert the movie catalogue ------------------------------------------------------
+def take_in_ratings(tables: Tables, change: Change, lines: DataFrame) -> DataFrame | None:
+    """Add new rating files to ``change``; return their clean ratings, or None without new files."""
+    v.check_rating_columns(scan_rating_lines(lines))
+    ids = {name: F.col(name).cast("bigint") for name in ("user_id", "movie_id")}
+    clean = ids | {"rating": F.col("rating"), "ts": F.col("ts")}
+    return _take_in(tables, change, lines, "ratings", scan_rating_lines, v.rating_reason(), clean)
 
 
-def upsert_movie_files(lines: DataFrame, store: str) -> int:
-    """Merge delivered movie files into the catalogue kept under ``store``.
+def ingest_rating_files(lines: DataFrame, store: str) -> bool:
+    """Take in rating files not seen before from a table of delivered lines.
 
-    Files apply in name order and lines in line order; for each movie id the
-    last kept line wins.  Files whose header fails are skipped and
-    quarantined with the rejected lines.  The catalogue is versioned:
-    ``catalogue/v=N`` then a row in ``commits`` (written last).  Files of a
-    committed version are not applied again; re-applying one would not change
-    the table either, since the winner is chosen by (file, line_no).
-    Returns the committed version.
+    ``ingested_ratings`` returns the kept rows, ``rejected_lines`` and
+    ``refused_files`` what was quarantined, and ``file_ledger`` the files.
+    Returns whether there were new files.
     """
-    spark = lines.sparkSession
-    commits = read_if_there(spark, f"{store}/commits")
-    version = _next_number(commits, "v")
-    applied = read_if_there(spark, f"{store}/applied")
-    if applied is not None and commits is not None:
-        applied = applied.join(commits.select("v"), "v", "left_semi")
-        new = lines.join(applied.select("file"), "file", "left_anti")
-    else:
-        new = lines
-    headers = file_headers(new, "movies").transform(checkpoint)
-    if headers.count() == 0:
-        return version - 1
-
-    trusted = new.join(headers.where("header_ok").select("file"), "file", "left_semi")
-    parsed = scan_movie_lines(trusted, keep=("file", "line_no", "line")).withColumn(
-        "reason", v.movie_reason()
-    )
-    part = f"v={version}"
-    (
-        parsed.where(F.col("reason").isNotNull())
-        .select("file", "line_no", "line", "reason")
-        .write.mode("overwrite")
-        .parquet(f"{store}/quarantine_lines/{part}")
-    )
-    (
-        headers.where(~F.col("header_ok"))
-        .select("file", "header", F.lit("header check failed").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(f"{store}/quarantine_files/{part}")
-    )
-    kept = parsed.where(F.col("reason").isNull()).select(
-        F.col("movie_id").cast("bigint").alias("movie_id"),
-        strip_control("title").alias("title"),
-        split_genres("genres").alias("genres"),
-        "file",
-        "line_no",
-    )
-    current = current_catalogue(spark, store)
+    tables = Tables(lines.sparkSession, store)
+    with tables.change() as change:
+        return take_in_ratings(tables, change, lines) is not None
+
+
+def ingested_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """Kept rows of all files taken in: user_id, movie_id, rating, ts, file."""
+    return Tables(spark, store).log("ratings_lines", f"{RATING_ROWS}, kept boolean").where("kept").drop("kept")
+
+
+def merge_catalogue(tables: Tables, change: Change, lines: DataFrame) -> DataFrame | None:
+    """Let the last kept line of each movie id win, by file name and line number."""
+    clean = {
+        "movie_id": F.col("movie_id").cast("bigint"),
+        "title": strip_control("title"),
+        "genres": split_genres("genres"),
+    }
+    kept = _take_in(tables, change, lines, "movies", scan_movie_lines, v.movie_reason(), clean)
+    if kept is None:
+        return None
+    current = tables.current("catalogue", CATALOGUE)
     merged = (
-        current.unionByName(kept)
+        current.unionByName(kept.select(*current.columns))
         .groupBy("movie_id")
-        .agg(F.max(F.struct("file", "line_no", "title", "genres")).alias("_w"))
-        .select("movie_id", "_w.title", "_w.genres", "_w.file", "_w.line_no")
+        .agg(F.max(F.struct("file", "line_no", "title", "genres")).alias("last"))
+        .select("movie_id", "last.title", "last.genres", "last.file", "last.line_no")
     )
-    merged.write.mode("overwrite").parquet(f"{store}/catalogue/{part}")
-    headers.select("file").write.mode("overwrite").parquet(f"{store}/applied/{part}")
-    spark.createDataFrame([(version,)], "v int").write.mode("append").parquet(f"{store}/commits")
-    return version
+    return change.replace("catalogue", merged)
+
+
+def upsert_movie_files(lines: DataFrame, store: str) -> bool:
+    """Merge delivered movie files into the catalogue kept under ``store``.
+
+    Files apply in name order and lines in line order, in whatever order they
+    arrive; for each movie id the last kept line wins.  Files whose header
+    fails are quarantined, and so are rejected lines.  Returns whether there
+    were new files.
+    """
+    tables = Tables(lines.sparkSession, store)
+    with tables.change() as change:
+        return merge_catalogue(tables, change, lines) is not None
 
 
 def current_catalogue(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed catalogue: movie_id, title, genres, file, line_no."""
-    commits = read_if_there(spark, f"{store}/commits")
-    schema = "movie_id bigint, title string, genres array<string>, file string, line_no int"
-    if commits is None:
-        return spark.createDataFrame([], schema)
-    latest = commits.agg(F.max("v").alias("v")).first()["v"]
-    return spark.read.parquet(f"{store}/catalogue/v={latest}").select(
-        "movie_id", "title", "genres", "file", "line_no"
-    )
+    """The catalogue: movie_id, title, genres, and the file and line_no they came from."""
+    return Tables(spark, store).current("catalogue", CATALOGUE)
 
 
-# --- merge yearly rating batches into per-movie statistics -----------------------------
+# --- rating sums per movie --------------------------------------------------------------
 
+SUMS = "movie_id bigint, count bigint, rating_sum double"
 
-def merge_rating_batches(ratings: DataFrame, store: str) -> int:
-    """Fold clean ratings into per-movie (count, rating_sum) by yearly batches.
 
-    Batches are ``floor(ts / 31556952)`` (mean Gregorian years since 1970).
-    ``yearly/v=N`` holds one count and sum per batch and movie.  The batches
-    found in ``ratings``, which must be complete, replace their stored rows and
-    all others stay, so merging a batch again changes nothing and ratings added
-    to an old batch count.  ``stats/v=N`` sums the yearly rows, and a row in
-    ``commits``, written last, makes the version current; a restart after a
-    stop merges the batches of the unfinished version.  Returns the version.
+def rating_sums(ratings: DataFrame, *key: str) -> DataFrame:
+    """Count and sum of ratings for each key."""
+    return ratings.groupBy(*key).agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
+
+
+def added(*sums: DataFrame, key: tuple[str, ...] = ("movie_id",)) -> DataFrame:
+    """Several tables of sums as one."""
+    together = sums[0]
+    for more in sums[1:]:
+        together = together.unionByName(more)
+    return together.groupBy(*key).agg(F.sum("count").alias("count"), F.sum("rating_sum").alias("rating_sum"))
+
+
+def merge_rating_batches(ratings: DataFrame, store: str, batch: Column, at_once: int = 1000) -> int:
+    """Add batches of clean ratings to the sums per movie kept under ``store``.
+
+    ``batch`` gives each rating's batch, a whole number.  A batch is added once,
+    in the commit that also records it: delivering it again changes nothing,
+    and ratings that come later need a batch of their own.  The oldest
+    ``at_once`` batches share a commit, so a restart goes on with the first
+    ones not merged.  Only sums per batch and movie are kept between commits.
+    Returns the number of batches merged.
     """
-    spark = ratings.sparkSession
-    commits = read_if_there(spark, f"{store}/commits")
-    version = _next_number(commits, "v")
-    staging = f"{store}/staging/v={version}"
-    (
-        ratings.groupBy(year_index("ts").alias("batch"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
-        .write.mode("overwrite")
-        .parquet(staging)
-    )
-    yearly = fresh = spark.read.parquet(staging).select("batch", "movie_id", "count", "rating_sum")
-    if version:
-        stored = spark.read.parquet(f"{store}/yearly/v={version - 1}")
-        yearly = stored.join(fresh.select("batch").distinct(), "batch", "left_anti").unionByName(fresh)
-    yearly.write.mode("overwrite").parquet(f"{store}/yearly/v={version}")
-    (
-        spark.read.parquet(f"{store}/yearly/v={version}")
-        .groupBy("movie_id")
-        .agg(F.sum("count").cast("bigint").alias("count"), F.sum("rating_sum").alias("rating_sum"))
-        .withColumn("average", F.col("rating_sum") / F.col("count"))
-        .write.mode("overwrite")
-        .parquet(f"{store}/stats/v={version}")
-    )
-    spark.createDataFrame([(version,)], "v int").write.mode("append").parquet(f"{store}/commits")
-    return version
+    tables = Tables(ratings.sparkSession, store)
+    given = ratings.withColumn("batch", batch.cast("bigint"))
+    new = given.join(tables.log("merged", "batch bigint"), "batch", "left_anti")
+    sums = saved(rating_sums(new, "batch", "movie_id"))
+    left, count = sums.select("batch").distinct(), 0
+    while batches := [row["batch"] for row in left.orderBy("batch").limit(at_once).collect()]:
+        due = sums.where(F.col("batch").between(batches[0], batches[-1]))
+        with tables.change() as change:
+            change.replace("stats", added(tables.current("stats", SUMS), due.drop("batch")))
+            change.append("merged", due.select("batch").distinct())
+        left, count = left.where(F.col("batch") > batches[-1]), count + len(batches)
+    return count
 
 
 def current_stats(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed statistics: movie_id, count, rating_sum, average."""
-    commits = read_if_there(spark, f"{store}/commits")
-    if commits is None:
-        return spark.createDataFrame(
-            [], "movie_id bigint, count bigint, rating_sum double, average double"
-        )
-    latest = commits.agg(F.max("v").alias("v")).first()["v"]
-    return spark.read.parquet(f"{store}/stats/v={latest}")
+    """The merged statistics: movie_id, count, rating_sum, average."""
+    stats = Tables(spark, store).current("stats", SUMS)
+    return stats.withColumn("average", F.col("rating_sum") / F.col("count"))
 
 
 # --- publish clean ratings by year ------------------------------------------------------

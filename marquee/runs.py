@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.time import year_index
 from marquee.operators import activity, catalogue, profiling, ranking, transforms
 from marquee.operators import validation as v
 from marquee.plans import loads
@@ -399,8 +400,8 @@ def top_movies_per_request(spark, data_dir):
 def ingest_rating_files(spark, data_dir):
     """Ingest every delivered rating file once; return the kept rows.
 
-    State lives in the shared folder; a rerun in the same application finds
-    every file in the ledger and adds nothing.
+    State lives in the shared folder; a rerun finds every file in the ledger
+    and adds nothing.
     """
     from marquee.plans.incremental import ingest_rating_files as ingest
     from marquee.plans.incremental import ingested_ratings
@@ -419,10 +420,18 @@ def upsert_movie_catalogue(spark, data_dir):
 def merge_movie_stats(spark, data_dir):
     from marquee.plans.incremental import current_stats, merge_rating_batches
     store = job_folder(spark, "merge_movie_stats", data_dir)
-    merge_rating_batches(ratings(spark, data_dir), store)
+    merge_rating_batches(ratings(spark, data_dir), store, year_index("ts"))
     return current_stats(spark, store).select("movie_id", "count", "rating_sum", "average")
 
 
+def refresh_ranking_from_deliveries(spark, data_dir):
+    """Take in all delivered files and return the ranking with each movie's place before the last file."""
+    from marquee.plans.refresh import refresh_ranking
+
+    store = job_folder(spark, "refresh_ranking_from_deliveries", data_dir)
+    return refresh_ranking(table(spark, data_dir, "movie_files"), table(spark, data_dir, "rating_files"), store)
+
+
 def publish_clean_ratings(spark, data_dir):
     from marquee.plans.incremental import publish_by_year
     path = job_folder(spark, "publish_clean_ratings", data_dir)

@@ -70,14 +70,14 @@ def saved(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_if_there(spark: SparkSession, path: str):
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None):
     """The Parquet table at ``path``, or None where nothing has been written yet.
 
     Any other failure to read it is raised, so damaged state is never taken
     for a first run.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

@@ -1,10 +1,8 @@
-"""A keyed table maintained from micro-batches, for streams without a table format.
+"""Output of micro-batches in numbered folders.
 
-Each micro-batch writes the rows it changed into ``<path>/_batch=<id>``,
-overwriting that folder whole.  A micro-batch that Spark replays after a
-failure therefore rewrites the same folder with the same rows: nothing is
-lost or doubled.  The current table is, per key, the row of the highest
-batch.
+Each micro-batch writes its rows into ``<path>/_batch=<id>``, overwriting that
+folder whole.  A micro-batch that Spark replays after a failure therefore
+rewrites the same folder with the same rows: nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -20,18 +18,6 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    """Per key, the columns of the row written by the highest batch."""
-    log = read_if_there(spark, path)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in key and c != "_batch"]
-    latest = log.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
-    )
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def read_last_batch(spark: SparkSession, path: str, schema: str, before: int | None = None):
     """All rows of the highest batch (below ``before`` if given), or None."""
     log = read_if_there(spark, path)

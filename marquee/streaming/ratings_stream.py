@@ -1,12 +1,11 @@
 """Streaming jobs over arriving ratings.
 
 Every job reads ratings with the file source (each new Parquet file is new
-input), keeps its progress and aggregation state in a checkpoint folder, and
-publishes through ``foreachBatch`` into batch-numbered folders, so a restart
-after a stop neither loses nor double-counts rows.  No job sets a watermark:
-late rows, however old, still update their group, which means the state
-grows with the number of groups (movies, or movie-days), never with the
-number of ratings.
+input), keeps its progress in a checkpoint folder, and publishes through
+``foreachBatch`` under the batch's number, so a restart after a stop neither
+loses nor double-counts rows.  No job sets a watermark: late rows, however old,
+still update their group, which means that what is kept grows with the number
+of groups (movies, or movie-days), never with the number of ratings.
 """
 
 from __future__ import annotations
@@ -18,9 +17,11 @@ from marquee.functions.time import day_number
 from marquee.operators import validation as v
 from marquee.operators.ranking import top_n, with_rank
 from marquee.operators.sketches import misra_gries_merge
+from marquee.plans.incremental import added, rating_sums
 from marquee.sources.schemas import RATINGS
 from marquee.storage import read_if_there
 from marquee.streaming import keyed_log
+from marquee.versions import Tables
 
 
 def read_rating_stream(
@@ -47,75 +48,56 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
-# --- per-movie statistics ----------------------------------------------------------------
+# --- statistics per movie, and per movie and day -----------------------------------------
 
-STATS_SCHEMA = "movie_id bigint, count bigint, average double"
 
+def _run_sums(raw: DataFrame, out: str, *key: str) -> None:
+    """Keep the table ``sums`` of ``out`` current: one row for each key.
 
-def movie_stats_stream(raw: DataFrame) -> DataFrame:
-    """Running count and rating sum per movie over valid ratings."""
-    return (
-        v.clean_ratings(raw)
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
-    )
-
-
-def run_movie_stats(raw: DataFrame, out: str) -> None:
-    """Keep ``out/stats`` (keyed by movie_id) current; state in ``out/checkpoint``."""
+    Each micro-batch is summed up and added in one commit that carries the
+    batch's number, so a batch that Spark repeats after a stop is not added
+    twice.  The table is all the state there is.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(
-            batch.select(
-                "movie_id", "count", (F.col("rating_sum") / F.col("count")).alias("average")
-            ),
-            batch_id,
-            f"{out}/stats",
-        )
+        tables = Tables(batch.sparkSession, out)
+        if tables.label is not None and int(tables.label) >= batch_id:
+            return
+        sums = rating_sums(batch, *key)
+        with tables.change(label=str(batch_id)) as change:
+            change.replace("sums", added(tables.current("sums", _sums_schema(key)), sums, key=key))
 
-    stream = movie_stats_stream(raw).writeStream.outputMode("update").foreachBatch(publish)
-    _run(stream, f"{out}/checkpoint")
+    clean = v.clean_ratings(raw).withColumn("day", day_number("ts"))
+    _run(clean.writeStream.foreachBatch(publish), f"{out}/checkpoint")
 
 
-def read_movie_stats(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_log.read_latest(spark, f"{out}/stats", ["movie_id"], STATS_SCHEMA).select(
-        "movie_id", "count", "average"
-    )
+def _sums_schema(key: tuple[str, ...]) -> str:
+    return ", ".join([*(f"{name} bigint" for name in key), "count bigint", "rating_sum double"])
 
 
-# --- per-movie daily statistics by event time -------------------------------------------
+def _read_means(spark: SparkSession, out: str, *key: str) -> DataFrame:
+    sums = Tables(spark, out).current("sums", _sums_schema(key))
+    return sums.select(*key, "count", (F.col("rating_sum") / F.col("count")).alias("average"))
 
-DAILY_SCHEMA = "movie_id bigint, day bigint, count bigint, average double"
 
+def run_movie_stats(raw: DataFrame, out: str) -> None:
+    """Keep count and sum of valid ratings per movie current under ``out``."""
+    _run_sums(raw, out, "movie_id")
 
-def run_daily_movie_stats(raw: DataFrame, out: str) -> None:
-    """Per (movie, UTC day of ts) count and mean, late rows included.
 
-    The day windows' running sums live in the checkpointed state store.
-    """
-    agg = (
-        v.clean_ratings(raw)
-        .withColumn("day", day_number("ts"))
-        .groupBy("movie_id", "day")
-        .agg(F.count(F.lit(1)).alias("count"), F.sum("rating").alias("rating_sum"))
-    )
+def read_movie_stats(spark: SparkSession, out: str) -> DataFrame:
+    """Per movie: count and average."""
+    return _read_means(spark, out, "movie_id")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(
-            batch.select(
-                "movie_id", "day", "count", (F.col("rating_sum") / F.col("count")).alias("average")
-            ),
-            batch_id,
-            f"{out}/daily",
-        )
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(publish), f"{out}/checkpoint")
+def run_daily_movie_stats(raw: DataFrame, out: str) -> None:
+    """As ``run_movie_stats``, per movie and UTC day of ts; late rows reach their old day."""
+    _run_sums(raw, out, "movie_id", "day")
 
 
 def read_daily_movie_stats(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_log.read_latest(spark, f"{out}/daily", ["movie_id", "day"], DAILY_SCHEMA).select(
-        "movie_id", "day", "count", "average"
-    )
+    """Per movie and day: count and average."""
+    return _read_means(spark, out, "movie_id", "day")
 
 
 # --- live flagship ranking ---------------------------------------------------------------

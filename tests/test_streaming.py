@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee import runs
@@ -46,6 +48,29 @@ def test_movie_stats_stream_restart(spark, data_root, scratch):
         for r in transforms.movie_stats(runs.ratings(spark, data_dir)).collect()
     }
     assert got == expected
+    # One stored row per movie, however many batches there were.
+    assert rs.Tables(spark, out).current("sums", "movie_id bigint").count() == len(expected)
+
+
+def test_a_repeated_batch_is_not_added_twice(spark, scratch, monkeypatch):
+    """The stream stops after its table was changed and before Spark noted the batch as done."""
+    rows = [(1, 7, 4.0, 5), (2, 7, 2.0, 90_000), (2, None, 2.0, 5)]
+    spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint").write.parquet(f"{scratch}/in")
+    changed = rs.Tables.change
+
+    @contextmanager
+    def stopping(self, label=None):
+        with changed(self, label) as change:
+            yield change
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(rs.Tables, "change", stopping)
+        rs.run_daily_movie_stats(rs.read_rating_stream(spark, f"{scratch}/in"), f"{scratch}/out")
+    for _ in range(2):
+        rs.run_daily_movie_stats(rs.read_rating_stream(spark, f"{scratch}/in"), f"{scratch}/out")
+        found = sorted(map(tuple, rs.read_daily_movie_stats(spark, f"{scratch}/out").collect()))
+        assert found == [(7, 0, 1, 4.0), (7, 1, 1, 2.0)]
 
 
 def test_validation_stream_routes_each_row_once(spark, data_root, scratch):
