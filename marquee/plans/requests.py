@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import number_text
 from marquee.operators.ranking import rank_order, top_k_per_group
 from marquee.storage import saved
 
@@ -124,20 +125,10 @@ def _bands(thresholds: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFra
     return asked, levels.select(F.col("level").alias("rating"), F.col("band").alias("highest"))
 
 
-def answer_requests(
-    requests: DataFrame,
-    movies: DataFrame,
-    ratings: DataFrame,
-    salts: int = REQUEST_SALTS,
-) -> DataFrame:
-    """Ranked rows of every valid request: request_id, rank, title, count, average.
+def _wanted_statistics(requests: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid requests with the band of their threshold, and each movie's statistics per band.
 
-    ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
-    Movies are ranked once for each distinct selection of ratings and
-    ``min_count``, as far as the largest ``top_n`` asked for, and requests
-    are joined to these short lists.  Each selection's statistics are spread
-    over ``salts`` keys, which are ranked on their own first, so no task sees
-    all movies of a selection, however many are asked for.
+    Requests whose threshold no rating reaches are left out.
     """
     checked = validate_requests(requests).where("valid").select("request_id")
     valid = (
@@ -158,8 +149,27 @@ def answer_requests(
         .groupBy("movie_id", "band")
         .agg(F.sum("n").cast("bigint").alias("count"), F.sum("s").alias("_s"))
         .select("movie_id", "band", "count", (F.col("_s") / F.col("count")).alias("average"))
-        .withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(int(salts))).cast("int"))
     )
+    return wanted, per_band
+
+
+def answer_requests(
+    requests: DataFrame,
+    movies: DataFrame,
+    ratings: DataFrame,
+    salts: int = REQUEST_SALTS,
+) -> DataFrame:
+    """Ranked rows of every valid request: request_id, rank, title, count, average.
+
+    ``requests`` holds raw request rows; ``movies`` and ``ratings`` are clean.
+    Movies are ranked once for each distinct selection of ratings and
+    ``min_count``, as far as the largest ``top_n`` asked for, and requests
+    are joined to these short lists.  Each selection's statistics are spread
+    over ``salts`` keys, which are ranked on their own first, so no task sees
+    all movies of a selection, however many are asked for.
+    """
+    wanted, per_band = _wanted_statistics(requests, ratings)
+    per_band = per_band.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(int(salts))).cast("int"))
     lists = (
         wanted.select("band", "min_count")
         .distinct()
@@ -180,6 +190,58 @@ def answer_requests(
     )
 
 
+def request_outcomes(requests: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How each distinct request ends, and the row counts behind it.
+
+    ``message`` names the failed parameter checks, else the first stage that
+    leaves no rows, else where the results go; ``completed`` is true for the
+    last.  ``filtered_ratings`` counts ratings that reach the threshold,
+    ``qualifying`` the movies ranked and ``returned`` those among the first
+    ``top_n``; all three are null for invalid requests.
+    """
+    wanted, per_band = _wanted_statistics(requests, ratings)
+    listings = movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("listings"))
+    reached = per_band.groupBy("band").agg(F.sum("count").alias("filtered_ratings"))
+    qualifying = (
+        per_band.join(wanted.select("band", "min_count").distinct(), "band")
+        .where(F.col("count") >= F.col("min_count"))
+        .join(listings, "movie_id")
+        .groupBy("band", "min_count")
+        .agg(F.sum("listings").alias("qualifying"))
+    )
+    counts = wanted.join(reached, "band").join(qualifying, ["band", "min_count"], "left")
+    given = requests.dropDuplicates(["request_id"]).select("request_id", "min_rating", "min_count", "top_n", "output_path")
+    number = lambda name: F.when(F.col("valid"), F.coalesce(name, F.lit(0)))
+    counted = (
+        validate_requests(requests)
+        .join(given, "request_id")
+        .join(counts.select("request_id", "filtered_ratings", "qualifying"), "request_id", "left")
+        .withColumns({name: number(name) for name in ("filtered_ratings", "qualifying")})
+        .withColumn("returned", F.least("qualifying", F.col("top_n").cast("long")))
+    )
+    stop = " - pipeline cannot continue"
+    stages = [
+        (~F.col("valid"), F.col("message")),
+        (F.lit(movies.isEmpty()), F.lit(f"{NO_VALID_MOVIES}{stop}")),
+        (F.lit(ratings.isEmpty()), F.lit(f"{NO_VALID_RATINGS}{stop}")),
+        (F.col("filtered_ratings") == 0, F.concat(F.lit("No ratings >= "), number_text("min_rating"), F.lit(f" found{stop}"))),
+        (
+            F.col("returned") == 0,
+            F.concat(F.lit(f"{NO_MOVIES_MEET_CRITERIA} (minCount >= "), "min_count", F.lit(") - try lower minCount")),
+        ),
+    ]
+    stopped = F.coalesce(*(F.when(ends, message) for ends, message in stages))
+    done = F.concat(F.lit("Pipeline completed successfully. Results written to: "), "output_path")
+    return counted.select(
+        "request_id",
+        stopped.isNull().alias("completed"),
+        F.coalesce(stopped, done).alias("message"),
+        "filtered_ratings",
+        "qualifying",
+        F.when(F.col("valid"), F.col("returned")).alias("returned"),
+    )
+
+
 # Stage messages of an empty answer, in the order the stages run.
 NO_VALID_MOVIES = "No valid movies loaded"
 NO_VALID_RATINGS = "No valid ratings loaded"

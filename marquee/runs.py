@@ -216,6 +216,22 @@ def user_genre_affinity(spark, data_dir):
     )
 
 
+def merge_duplicate_movies(spark, data_dir):
+    """Films with their ratings; the film of every movie id is stored as table ``film_ids`` of the job's folder."""
+    from marquee.operators import films
+
+    path = f"{job_folder(spark, 'merge_duplicate_movies', data_dir)}/film_ids"
+    m = movies(spark, data_dir)
+    films.film_ids(m).write.mode("overwrite").parquet(path)
+    return films.film_stats(spark.read.parquet(path), m, ratings(spark, data_dir))
+
+
+def ratings_cube(spark, data_dir):
+    from marquee.operators.cube import ratings_cube as cube
+
+    return cube(movies(spark, data_dir), ratings(spark, data_dir))
+
+
 def orphan_ratings(spark, data_dir):
     return catalogue.orphan_ratings(ratings(spark, data_dir), movies(spark, data_dir))
 
@@ -227,6 +243,16 @@ def user_stats(spark, data_dir):
     return activity.user_stats(ratings(spark, data_dir))
 
 
+def single_movie_rater_effect(spark, data_dir):
+    return activity.single_movie_rater_effect(ratings(spark, data_dir))
+
+
+def rating_sessions(spark, data_dir):
+    from marquee.operators.sessions import rating_sessions as sessions
+
+    return sessions(ratings(spark, data_dir), 1800)
+
+
 def daily_rating_stats(spark, data_dir):
     return activity.daily_rating_stats(ratings(spark, data_dir))
 
@@ -379,6 +405,12 @@ def validate_run_requests(spark, data_dir):
     return validate_requests(table(spark, data_dir, "run_requests"))
 
 
+def run_request_outcomes(spark, data_dir):
+    from marquee.plans.requests import request_outcomes
+
+    return request_outcomes(table(spark, data_dir, "run_requests"), movies(spark, data_dir), ratings(spark, data_dir))
+
+
 def top_movies_per_request(spark, data_dir):
     """Every valid request answered in one job; see plans.requests.
 
