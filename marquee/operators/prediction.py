@@ -1,9 +1,7 @@
-"""Rating prediction: a held-out split, a per-movie-mean baseline, a bias model
-and item-based collaborative-filtering recommendations.
+"""Rating prediction: a held-out split, a per-movie-mean baseline and a bias model.
 
 Everything is a join or an aggregation keyed by user or movie; no step
-gathers a user's or a movie's ratings in one place, and a user is scored only
-against movies similar to a rated one.
+gathers a user's or a movie's ratings in one place.
 """
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import top_k_per_group
 from marquee.storage import checkpoint
 
 MIN_PREDICTION = 0.5
@@ -127,43 +124,3 @@ def predict_held_out(ratings: DataFrame) -> DataFrame:
     return predict_with_biases(test, mu, movie_b, user_b).select(
         "user_id", "movie_id", "rating", "ts", "prediction"
     )
-
-
-# Similarity without a rating that every recommendation score is averaged with.
-SHRINKAGE = 1.0
-
-
-def recommend_from_neighbours(
-    latest: DataFrame, neighbours: DataFrame, movies: DataFrame, k: int = 10
-) -> DataFrame:
-    """Item-based collaborative filtering: top-``k`` unrated movies per user.
-
-    ``neighbours`` holds each movie's similar movies (movie_id,
-    other_movie_id, similarity), however many.  A movie's score for a user is
-    the similarity-weighted mean of the user's ratings (one per pair, from
-    ``latest``) of the rated movies similar to it, over positive similarities,
-    shrunk towards zero as if ``SHRINKAGE``
-    more similarity had no rating.  So more, and more similar, rated movies
-    raise a score, and a user with one rating gets the movies most similar to
-    the rated one in order.  A movie similar to none of the user's has no
-    score.  Scores come from a join of the user's ratings with the neighbour
-    table and a keyed aggregate.  Movies the user rated and movies missing
-    from the catalogue are removed; the per-user top-k is a window with a
-    constant bound.
-    """
-    pos = neighbours.where(F.col("similarity") > 0)
-    cand = (
-        latest.select("user_id", "movie_id", "rating")
-        .join(pos, "movie_id")
-        .groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
-        .agg(
-            (F.sum(F.col("similarity") * F.col("rating")) / (F.sum("similarity") + F.lit(SHRINKAGE))).alias("score"),
-            F.count(F.lit(1)).alias("support"),
-        )
-    )
-    unrated = cand.join(latest.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    listed = unrated.join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
-    order = (F.col("score").desc(), F.col("support").desc(), F.col("movie_id").asc())
-    return top_k_per_group(listed, ["user_id"], order, k, "rank").select(
-        "user_id", "rank", "movie_id", "score"
-    )

@@ -385,15 +385,24 @@ def predict_held_out_ratings(spark, data_dir):
 
 
 def recommend_movies_for_users(spark, data_dir):
-    """Top 10 unrated catalogue movies per user from all similar movie pairs."""
-    from marquee.operators.prediction import recommend_from_neighbours
-    from marquee.operators.similarity import similar_movie_pairs as pairs
-    from marquee.operators.similarity import similar_movies
+    """Top 10 unrated catalogue movies for every user."""
+    from marquee.operators.recommendation import recommend
+
+    pairs = ratings(spark, data_dir).select("user_id", "movie_id").distinct()
+    listed = pairs.join(movies(spark, data_dir).select("movie_id").distinct(), "movie_id", "left_semi")
+    return recommend(saved(listed), pairs, 10)
+
+
+def backtest_recommendations(spark, data_dir):
+    """Recommendations from earlier ratings, marked where they name the movie rated last.
+
+    Test users, hits and baseline hits are stored as table ``report`` of the job's folder.
+    """
+    from marquee.operators.recommendation import backtest
 
-    latest = activity.latest_rating_per_pair(ratings(spark, data_dir))
-    # Stored, as both sides of each pair are read.
-    neighbours = similar_movies(saved(pairs(latest, 10)))
-    return recommend_from_neighbours(latest, neighbours, movies(spark, data_dir), 10)
+    found, report = backtest(activity.latest_rating_per_pair(ratings(spark, data_dir)))
+    report.write.mode("overwrite").parquet(f"{job_folder(spark, 'backtest_recommendations', data_dir)}/report")
+    return found
 
 
 # --- run requests ---------------------------------------------------------------------
