@@ -3,17 +3,19 @@
 The index has one entry per distinct text.  An entry's place follows from the
 leading bits of the text's 64-bit key: a directory of ``2**depth`` slots maps
 these bits to buckets, and doubles until no bucket holds more than its
-capacity of entries.  A bucket whose entries fit at a smaller depth is shared
-by all slots below it.  Each bucket is a key range with one owner task.
-
-Texts meet once, grouped by key and bytes, so two different texts with one key
-become two entries of a chain.  Copies are combined in the reading tasks
-before the shuffle; a text that fills a third of all rows costs each reading
-task one row.
+capacity of keys.  A bucket whose keys fit at a smaller depth is shared by all
+slots below it, so each bucket is a key range.
+
+Every text is sent to its bucket, compared there byte by byte with the texts of
+the same key, and counted; different texts with one key become entries of a
+chain.  A document then looks itself up in its bucket.  Copies are combined in
+the reading tasks before the shuffle, so a text that fills a third of all rows
+costs each reading task one row.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,56 +38,49 @@ def _slot(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """Slots of the smallest directory in which every bucket fits.
+def directory(keys: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[int, DataFrame]:
+    """The depth of the smallest directory in which every bucket fits, and its slots.
 
-    Returns ``slot`` (leading bits at the global depth), ``slot_bits`` (that
-    depth) and ``bucket`` (``local depth:leading bits``).  Entries with equal
-    keys cannot be split and share a bucket at any depth, so doubling stops
-    where only such chains remain, or at 24 bits.
+    ``keys`` are distinct.  Each ``slot`` (leading bits at that depth) has its
+    ``bucket`` (``local depth:leading bits``).  The first depth tried is the
+    one at which buckets are half full on average; it grows only where keys
+    crowd together.
     """
-    depth = 0
-    while depth < 24:
-        sizes = entries.groupBy(_slot(depth).alias("slot")).agg(F.count_distinct("key").alias("entries"))
-        if sizes.where(F.col("entries") > capacity).isEmpty():
+    depth = max(0, math.ceil(math.log2(max(2 * keys.count() / capacity, 1))))
+    while True:
+        slots = saved(keys.groupBy(_slot(depth).alias("slot")).agg(F.count(F.lit(1)).alias("entries")))
+        if depth == 63 or slots.where(F.col("entries") > capacity).isEmpty():
             break
         depth += 1
-    slots = entries.groupBy(_slot(depth).alias("slot")).agg(F.count_distinct("key").alias("entries"))
-    bucket = F.concat_ws(":", F.lit(depth), "slot")
-    for local in range(depth - 1, -1, -1):
-        parent = F.shiftrightunsigned("slot", depth - local)
-        fits = F.sum("entries").over(Window.partitionBy(parent)) <= capacity
-        bucket = F.when(fits, F.concat_ws(":", F.lit(local), parent)).otherwise(bucket)
-    return slots.select("slot", F.lit(depth).alias("slot_bits"), bucket.alias("bucket"))
+    # Each slot's range at every smaller depth; the widest one that fits is its bucket.
+    ranges = slots.withColumn("local", F.explode(F.sequence(F.lit(0), F.lit(depth)))).withColumn(
+        "range", F.expr(f"shiftrightunsigned(slot, {depth} - local)")
+    )
+    fits = ranges.groupBy("local", "range").agg(F.sum("entries").alias("held")).where((F.col("held") <= capacity) | (F.col("local") == depth))
+    widest = ranges.join(fits, ["local", "range"]).groupBy("slot").agg(F.min(F.struct("local", "range")).alias("at"))
+    return depth, saved(widest.select("slot", F.concat_ws(":", "at.local", "at.range").alias("bucket")))
 
 
-def build_index(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    key: Callable[[Column], Column] = F.xxhash64,
-    capacity: int = BUCKET_CAPACITY,
-) -> DataFrame:
-    """One entry per distinct normalised text, stored bucket by bucket.
+def in_buckets(rows: DataFrame, depth: int, slots: DataFrame) -> DataFrame:
+    """Rows with the ``bucket`` that the directory has for their ``key``."""
+    return rows.withColumn("slot", _slot(depth)).join(slots, "slot").drop("slot")
+
+
+def build_index(rows: DataFrame, depth: int, slots: DataFrame) -> DataFrame:
+    """One entry per distinct ``body`` of ``rows`` (id, key, body), stored bucket by bucket.
 
     Columns: ``bucket``, ``key``, ``chain`` (position among texts with the same
     key), ``text_sha256``, ``keep_id`` (smallest id) and ``group_size``.
     """
-    rows = docs.select(F.col(id_col).alias("id"), normalised(text_col).alias("body"))
-    entries = saved(
-        rows.groupBy(key(F.col("body")).alias("key"), "body")
+    entries = (
+        in_buckets(rows, depth, slots)
+        .groupBy("bucket", "key", "body")
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    slots = saved(directory(entries, capacity))
-    depth = slots.agg(F.max("slot_bits")).first()[0] or 0
-    placed = entries.withColumn("slot", _slot(depth)).join(slots.select("slot", "bucket"), "slot")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
-    return saved(
-        placed.repartition("bucket")
-        .withColumn("chain", chain)
-        .select("bucket", "key", "chain", "text_sha256", "keep_id", "group_size")
-    )
+    columns = ["bucket", "key", "chain", "text_sha256", "keep_id", "group_size"]
+    return saved(entries.repartition("bucket").withColumn("chain", chain).select(*columns))
 
 
 def find_duplicates(
@@ -100,13 +95,15 @@ def find_duplicates(
     Texts are equal when identical after each run of whitespace becomes one
     space; null counts as empty.  The row with the smallest id stays.  Rows
     that repeat an id and its text cannot be told apart and share the verdict;
-    a null id is only kept when no equal text has an id.
+    a null id is only kept when no equal text has an id.  Texts may be of any
+    length.
     """
-    index = build_index(docs, id_col, text_col, key, capacity)
-    rows = docs.select(F.col(id_col).alias("id"), normalised(text_col).alias("body")).select(
-        "id", key(F.col("body")).alias("key"), F.sha2("body", 256).alias("text_sha256")
-    )
-    return rows.join(index.drop("bucket", "chain"), ["key", "text_sha256"]).select(
+    texts = docs.select(F.col(id_col).alias("id"), normalised(text_col).alias("body"))
+    texts = texts.withColumn("key", key(F.col("body")))
+    rows = saved(texts.select("id", "key", F.sha2("body", 256).alias("text_sha256")))
+    depth, slots = directory(rows.select("key").distinct(), capacity)
+    index = build_index(texts, depth, slots)
+    return in_buckets(rows, depth, slots).join(index, ["bucket", "key", "text_sha256"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marquee.llm import components, exact_dedup, line_dedup, simhash
+from marquee.llm import exact_dedup, line_dedup, simhash
+from marquee.operators import components
 
 SCHEMA = "doc_id bigint, text string, hash string, key int"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -30,6 +31,8 @@ ODD = [
     (7, "One two"),
     (8, "é two"),
     (6, "é two"),
+    (None, "no id"),
+    (None, "é two"),
     (1, "word " * 30_000),
     (10, "word " * 30_000),
 ]
@@ -39,23 +42,37 @@ def expected_groups(texts):
     groups = defaultdict(list)
     for i, text in texts:
         groups[SPACE.sub(" ", text or "")].append(i)
-    return {i: (min(ids), len(ids), i == min(ids)) for ids in groups.values() for i in ids}
+    least = lambda ids: min((i for i in ids if i is not None), default=None)
+    return Counter((i, least(ids), len(ids), i == least(ids)) for ids in groups.values() for i in ids)
 
 
 @pytest.mark.parametrize("key", [F.xxhash64, lambda body: F.length(body).cast("long")])
 def test_equal_texts_also_when_keys_collide(spark, key):
     found = exact_dedup.find_duplicates(table(spark, ODD), key=key, capacity=2).collect()
-    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == expected_groups(ODD)
-    assert len(found) == len(ODD)
+    assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == expected_groups(ODD)
 
 
-def test_directory_splits_until_buckets_fit(spark):
-    docs = table(spark, [(i, f"text {i}") for i in range(500)])
-    index = exact_dedup.build_index(docs, capacity=20)
-    sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
+@pytest.mark.parametrize("crowded", [False, True])
+def test_directory_splits_until_buckets_fit(spark, crowded):
+    """Crowded keys differ in their last bits only, far below the first depth tried."""
+    keys = spark.range(500) if crowded else spark.range(500).select(F.xxhash64("id").alias("id"))
+    keys = keys.select(F.col("id").alias("key"))
+    depth, slots = exact_dedup.directory(keys, capacity=20)
+    sizes = [r["count"] for r in exact_dedup.in_buckets(keys, depth, slots).groupBy("bucket").count().collect()]
     assert sum(sizes) == 500 and max(sizes) <= 20
-    depths = {int(r.bucket.split(":")[0]) for r in index.select("bucket").distinct().collect()}
-    assert len(depths) > 1
+    depths = {int(r.bucket.split(":")[0]) for r in slots.select("bucket").distinct().collect()}
+    assert len(depths) > 1 and (depth > 50) == crowded
+
+
+def test_the_index_decides(spark, monkeypatch):
+    """A copy that lands in the wrong bucket is not recognised as one."""
+    docs = table(spark, [(i, f"text {i % 40}") for i in range(80)])
+    groups = lambda: {row.group_size for row in exact_dedup.find_duplicates(docs, capacity=10).collect()}
+    assert groups() == {2}
+    place = exact_dedup.in_buckets
+    stray = lambda *given: place(*given).withColumn("bucket", F.when(F.col("id") == 7, "lost").otherwise(F.col("bucket")))
+    monkeypatch.setattr(exact_dedup, "in_buckets", stray)
+    assert groups() == {1, 2}
 
 
 def test_no_documents(spark):
