@@ -23,6 +23,8 @@ WINDOW = 5
 LEAST_SHARE = 0.8
 #: A window tells something only with so many words beside its placeholders.
 LEAST_WORDS = 2
+#: The same for an item of one window, which nothing else can confirm.
+LEAST_WORDS_ALONE = 4
 
 UNITS = (
     "kilometers kilometres kilograms centimeters centimetres meters metres miles inches feet pounds ounces "
@@ -91,14 +93,15 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
 
     The first word of a longer item is left out: inside a document its capital
     letter may make it look like a name.  An item of one window with too few
-    words beside its placeholders is searched as written.
+    words beside its placeholders, such as "What is 12 km?", is searched as
+    written: with other values it is ordinary speech.
     """
     text = whole_text(text_col)
     words = items.select(F.col(id_col).alias("item"), template_words(text).alias("words"), _as_written(text).alias("written"))
     windows = words.select("item", "words", "written", F.posexplode(_window_hashes("words")).alias("item_at", "hash"))
     plain = F.size(F.filter(F.slice("words", F.col("item_at") + 1, F.lit(WINDOW)), lambda word: ~_is_slot(word)))
-    tells = plain >= F.least(F.lit(LEAST_WORDS), F.size("words"))
     one_window = F.size("words") <= WINDOW
+    tells = plain >= F.least(F.when(one_window, LEAST_WORDS_ALONE).otherwise(LEAST_WORDS), F.size("words"))
     telling = windows.where((tells & (F.col("item_at") > 0)) | (one_window & (plain > 0))).select(
         "item", "item_at", F.when(tells, F.col("hash")).otherwise(F.xxhash64("written")).alias("hash"), F.size("words").alias("length")
     )

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text import hashed_sample, whole_text
+from marquee.llm.text import whole_text
+from marquee.storage import saved
 
 WINDOW = 256
 WIDTHS = (2, 3, 4, 5)
@@ -27,6 +28,7 @@ FILTERS_PER_WIDTH = 8
 VECTOR = 4
 #: Labelled windows that the network is trained on at most.
 TRAINING_WINDOWS = 8000
+WINDOWS_OF_A_TEXT = 8
 EPOCHS = 12
 UNDETERMINED = "und"
 _WINDOWS_AT_ONCE = 256
@@ -82,8 +84,11 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = EPOCHS, seed: in
     names = ("vectors", "filters", "bias", "out", "out_bias")
     moments = {name: (np.zeros_like(getattr(net, name)), np.zeros_like(getattr(net, name))) for name in names}
     step, size = 0, 64
+    # Rare languages are shown again until each has a quarter of an even share.
+    rows = [np.flatnonzero(targets == language) for language in range(len(languages))]
+    shown = np.concatenate([np.resize(own, max(len(own), len(windows) // (4 * len(rows)))) for own in rows])
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // size)):
+        for batch in np.array_split(rng.permutation(shown), max(1, len(shown) // size)):
             step += 1
             grads = _gradients(net, windows[batch], targets[batch])
             grads["filters"] *= mask
@@ -128,18 +133,35 @@ def cut(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(rows * WINDOW, b"\0"), dtype=np.uint8).reshape(rows, WINDOW)
 
 
+def _drawn_windows(texts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` windows of ``texts`` (text, lang), as evenly from the languages as they allow.
+
+    Which windows are drawn, and where in the text they lie, follows from a
+    hash of the text, so a rerun repeats it.  Little more than the result
+    leaves the reading tasks.
+    """
+    parts = F.least(F.ceil(F.length("text") / WINDOW), F.lit(WINDOWS_OF_A_TEXT)).cast("int")
+    counts = saved(texts.groupBy("lang").agg(F.sum(parts).alias("windows")))
+    share = limit / max(counts.count(), 1)
+    # Evenly spread from 0 to the number of the language's windows.
+    mark = F.shiftrightunsigned(F.xxhash64("text", "part"), 11) / 2.0**53 * F.col("windows")
+    marked = texts.join(counts, "lang").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("mark", mark)
+    near = marked.where(F.col("mark") < 1.2 * share)
+    stride = F.greatest(F.length("text") - WINDOW, F.lit(0)) / parts
+    start = F.floor((F.col("part") + F.pmod(F.xxhash64("text"), F.lit(1000)) / 1000) * stride).cast("int") + 1
+    windows = near.select("mark", "lang", F.substring("text", start, F.lit(WINDOW)).alias("window")).distinct()
+    return windows.orderBy("mark", "lang", "window").limit(limit).select("lang", "window")
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = TRAINING_WINDOWS) -> ByteNetwork | None:
-    """Train on one window from each of at most ``limit`` labelled texts.
+    """Train on at most ``limit`` windows of labelled texts, drawn evenly from the languages.
 
-    The texts, and the place of each window, follow from a hash of the text, so
-    a rerun trains the same network.  Returns nothing where no text has a label.
+    A text gives one window, and a long one up to ``WINDOWS_OF_A_TEXT``, so a
+    language with few texts is learned from all of them.  Repeated texts count
+    once.  Returns nothing where no text has a label.
     """
-    text = F.col("text")
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    readable = rows.where(text.isNotNull() & text.rlike(r"\p{L}"))
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    sample = hashed_sample(readable, limit, "text", "lang", count=rows.count())
-    sample = sample.select("lang", F.substring(text, start, F.lit(WINDOW)).alias("window")).toPandas()
+    sample = _drawn_windows(rows.where(F.col("text").rlike(r"\p{L}")), limit).toPandas()
     if not len(sample):
         return None
     return train(np.concatenate([cut(text.encode())[:1] for text in sample["window"]]), sample["lang"].tolist())

@@ -155,15 +155,16 @@ def _records(archive: bytes) -> Iterator[tuple]:
     while at < len(archive):
         body = archive.index(b"\r\n\r\n", at) + 4
         lines = archive[at : body - 4].decode("utf-8", "replace").split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        end = body + int(fields["Content-Length"])
-        number, total = fields.get("WARC-Segment-Number"), fields.get("WARC-Segment-Total-Length")
+        named = (line.partition(":") for line in lines[1:])
+        fields = {name.strip().lower(): value.strip() for name, _, value in named}
+        end = body + int(fields["content-length"])
+        number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
         yield (
-            fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]),
-            fields["WARC-Type"],
-            fields.get("WARC-Target-URI"),
-            fields.get("WARC-Refers-To"),
-            fields.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None,
+            fields.get("warc-segment-origin-id", fields["warc-record-id"]),
+            fields["warc-type"],
+            fields.get("warc-target-uri"),
+            fields.get("warc-refers-to"),
+            fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
             None if number is None else int(number),
             None if total is None else int(total),
             archive[body:end],

@@ -105,6 +105,13 @@ def test_archives_with_repeated_and_missing_page_ids(spark, scratch):
     assert sorted(told, key=str) == sorted(expected, key=str)
 
 
+def test_header_names_in_any_case_and_spacing():
+    """A made-up record as other programs write it."""
+    head = "WARC/1.0\r\nwarc-type:response\r\nWARC-RECORD-ID:  <a:b> \r\ncontent-length:5\r\n\r\n"
+    (record,) = warc._records(head.encode() + b"hello\r\n\r\n")
+    assert record == ("<a:b>", "response", None, None, None, None, None, b"hello")
+
+
 def test_damaged_segments_and_chunks(spark):
     # Made-up records: whole, with a gap, and with a wrong total length.
     rows = [("a", 2, 6, b"def"), ("a", 1, None, b"abc"), ("b", 1, None, b"abc"), ("b", 3, 6, b"def"), ("c", 1, None, b"abc"), ("c", 2, 9, b"def")]
