@@ -405,6 +405,19 @@ def backtest_recommendations(spark, data_dir):
     return found
 
 
+def audience_segments(spark, data_dir):
+    from marquee.operators import audience
+
+    sets = catalogue.genre_sets(movies(spark, data_dir))
+    return audience.audience_segments(audience.genre_profiles(ratings(spark, data_dir), sets, 20), 8)
+
+
+def movie_bundles(spark, data_dir):
+    from marquee.operators.audience import movie_bundles as bundles
+
+    return bundles(activity.latest_rating_per_pair(ratings(spark, data_dir)))
+
+
 # --- run requests ---------------------------------------------------------------------
 
 
@@ -473,6 +486,13 @@ def refresh_ranking_from_deliveries(spark, data_dir):
     return refresh_ranking(table(spark, data_dir, "movie_files"), table(spark, data_dir, "rating_files"), store)
 
 
+def gate_rating_deliveries(spark, data_dir):
+    """Judge every delivered rating file; the clean ratings of those that pass are kept apart from the rest."""
+    from marquee.plans.gate import gate_deliveries
+
+    return gate_deliveries(table(spark, data_dir, "rating_files"), job_folder(spark, "gate_rating_deliveries", data_dir))
+
+
 def publish_clean_ratings(spark, data_dir):
     from marquee.plans.incremental import publish_by_year
     path = job_folder(spark, "publish_clean_ratings", data_dir)
