@@ -19,6 +19,11 @@ def rank_order() -> tuple[Column, ...]:
     return (F.col("average").desc(), F.col("title").asc(), F.col("movie_id").asc())
 
 
+def chart_order() -> tuple[Column, ...]:
+    """Ranking order in which averages that agree to 9 decimals are ties."""
+    return (F.round("average", 9).desc(), F.col("title").asc(), F.col("movie_id").asc())
+
+
 def top_n(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order``; ties at the cut-off are not extended.
 

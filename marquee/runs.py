@@ -8,6 +8,8 @@ a job must persist state or write files first (noted per job).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,6 +208,12 @@ def title_collisions(spark, data_dir):
     return catalogue.title_collisions(movies(spark, data_dir))
 
 
+def lookalike_titles(spark, data_dir):
+    from marquee.operators.lookalikes import lookalike_titles as lookalikes
+
+    return lookalikes(movies(spark, data_dir), ratings(spark, data_dir))
+
+
 def unrated_movies(spark, data_dir):
     return catalogue.unrated_movies(movies(spark, data_dir), ratings(spark, data_dir))
 
@@ -281,6 +289,37 @@ def monthly_movie_trend(spark, data_dir):
     return activity.monthly_movie_trend(ratings(spark, data_dir))
 
 
+def history_before_rating(spark, data_dir):
+    from marquee.operators.history import history_before_rating as history
+
+    return history(ratings(spark, data_dir), movies(spark, data_dir))
+
+
+def strictness_adjusted_averages(spark, data_dir):
+    from marquee.operators.strictness import adjusted_averages
+
+    return adjusted_averages(activity.latest_rating_per_pair(ratings(spark, data_dir)))
+
+
+def chart_runs(spark, data_dir):
+    """Runs of months in the monthly top ten from 1996 to 2026.
+
+    Every month's chart is stored as table ``charts`` of the job's folder.
+    """
+    from marquee.plans import charts
+
+    path = f"{job_folder(spark, 'chart_runs', data_dir)}/charts"
+    monthly = charts.monthly_charts(movies(spark, data_dir), ratings(spark, data_dir), date(1996, 1, 1), date(2027, 1, 1))
+    monthly.write.mode("overwrite").parquet(path)
+    return charts.chart_runs(spark.read.parquet(path))
+
+
+def ranking_confidence(spark, data_dir):
+    from marquee.operators.confidence import ranking_confidence as confidence
+
+    return confidence(movies(spark, data_dir), ratings(spark, data_dir))
+
+
 def trailing_movie_average(spark, data_dir):
     return activity.trailing_movie_average(ratings(spark, data_dir), 30)
 
