@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ RATERS_PER_SLICE = 50_000
 MANY_RATERS = 1000
 
 
+@cache
 def _often_drawn() -> np.ndarray:
     """How often a user is drawn, for each value of 16 random bits (Poisson with mean 1)."""
     reached = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
