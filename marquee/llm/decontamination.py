@@ -119,7 +119,8 @@ def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFram
         "doc", template_words(F.col("text"), keep_values=True).alias("doc_words")
     )
     item_words = items.select("item", template_words(F.col("text"), keep_values=True).alias("item_words"))
-    both = pairs.join(doc_words, "doc").join(item_words, "item")
+    # Windows compress so well that Spark would take millions of them for a table small enough to broadcast.
+    both = pairs.hint("merge").join(doc_words, "doc").join(item_words, "item")
     slots = F.filter(
         F.zip_with(
             F.slice("item_words", F.col("item_at") + 1, F.lit(WINDOW)),
