@@ -138,7 +138,7 @@ def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFram
     clashes = values.groupBy(*line, "theirs").agg(usual, F.collect_list(F.struct("ours", "at")).alias("all")).where(F.size("all") > 1)
     others = F.filter("all", lambda value: value.ours != F.col("usual.ours"))
     odd = clashes.select(*line, F.explode(F.flatten(F.transform(others, lambda value: value["at"]))).alias("item_at"))
-    return aligned.join(odd, [*line, "item_at"], "left_anti")
+    return aligned.join(odd.hint("merge"), [*line, "item_at"], "left_anti")
 
 
 def find_leaks(
@@ -172,7 +172,7 @@ def find_leaks(
     hits = saved(hashes.join(windows, "hash").select("doc", "doc_at", "item", "item_at", "of"))
     enough = F.count_distinct("item_at") >= F.max("of") * least_share
     likely = hits.groupBy("doc", "item").agg(enough.alias("enough")).where("enough").drop("enough")
-    pairs = saved(hits.join(likely, ["doc", "item"], "left_semi"))
+    pairs = saved(hits.join(likely.hint("merge"), ["doc", "item"], "left_semi"))
     share = F.count_distinct("item_at") / F.max("of")
     return (
         _consistent(pairs, docs, items)
