@@ -142,3 +142,24 @@ def test_confidence_equals_plain_draws(spark, monkeypatch):
             seen[movie] += 1
     for row in got:
         assert row.chance == pytest.approx(seen[row.movie_id] / 4000, abs=0.04)
+
+
+def test_charts_of_many_movies_sort_few_standings(spark):
+    """More movies than are charted first, many with equal averages."""
+    movies = spark.range(600).selectExpr("id as movie_id", "concat('T', id % 250) as title", "array('Drama') as genres")
+    ratings = spark.range(2400).selectExpr(
+        "id * 7 as user_id", "id % 600 as movie_id", "3 + (id * 37 % 600 % 5) / 2.0D as rating", "(id * 7919 % 150) * 86400 as ts"
+    )
+    monthly = charts.monthly_charts(movies, ratings, date(1970, 1, 1), date(1970, 7, 1), 3.0, 2, 4)
+    rated = [tuple(row) for row in ratings.select("movie_id", "rating", "ts").collect()]
+    expected = []
+    for month in range(1, 7):
+        end = (date(1970, month + 1, 1) - date(1970, 1, 1)).days * 86400
+        of_movie = {}
+        for movie, rating, ts in rated:
+            if ts < end:
+                of_movie.setdefault(movie, []).append(rating)
+        best = sorted((-sum(r) / len(r), f"T{m % 250}", m, len(r)) for m, r in of_movie.items() if len(r) > 1)[:4]
+        expected += [(date(1970, month, 1), rank, m, title, n, -average) for rank, (average, title, m, n) in enumerate(best, 1)]
+    assert sorted(tuple(row) for row in monthly.collect()) == expected
+    assert "floor" in monthly._jdf.queryExecution().optimizedPlan().toString()
