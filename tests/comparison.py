@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -87,3 +90,12 @@ def diff(spark_rows, expected_rows, rel: float = 1e-9, show: int = 5) -> str | N
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def shuffled_by(df, *columns: str) -> list[str]:
+    """The shuffles in the plan of ``df`` that deal rows by all of ``columns``, and maybe more."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan.getvalue())
+    assert keys
+    return [found for found in keys if all(re.search(rf"\b{column}#", found) for column in columns)]

@@ -11,6 +11,7 @@ import pytest
 
 from marquee.operators import confidence, history, lookalikes, strictness
 from marquee.plans import charts
+from tests.comparison import shuffled_by
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 MOVIES = "movie_id bigint, title string, genres array<string>"
@@ -41,6 +42,13 @@ def test_history_equals_a_look_back(spark):
     assert sorted(rounded, key=str) == sorted((look_back(*row) for row in rows), key=str)
 
 
+def test_history_shuffles_no_rows_by_genre(spark):
+    """A rating has up to 127 rows by genre, which must stay in the task that makes them."""
+    movies = spark.createDataFrame([(1, "M", ["a", "b"]), (2, "N", ["b"])], MOVIES)
+    ratings = spark.createDataFrame([(1, 1, 3.0, 5), (1, 2, 4.0, 6)], RATINGS)
+    assert not shuffled_by(history.history_before_rating(ratings, movies), "key")
+
+
 def _least_squares(rows, penalty=5.0):
     users, movies = (sorted({row[i] for row in rows}) for i in (0, 1))
     size = 1 + len(users) + len(movies)
