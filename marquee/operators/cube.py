@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.time import rated_year
+from marquee.storage import gathered
 
 #: Four digits in round brackets at the very end of a title.
 RELEASE_YEAR = r"\(([0-9]{4})\)\z"
@@ -27,29 +28,30 @@ def ratings_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     movie with several genres counts once for each genre, and once in rows that
     are not split by genre.
 
-    Every rating is first summed up per user within the finest groups.  Coarser
-    groups add up these sums, still per user, so that users can be counted as
-    rows and no set of users is ever held together.
+    The ratings are dealt to tasks by user once.  All sums of one user form
+    there, so users are counted as rows, no set of users is ever held together,
+    and only one row per task and result row is shuffled.
     """
-    key = ["release_year", "rated_year", "user_id"]
-    rated = (
-        ratings.withColumn("rated_year", rated_year("ts"))
-        .groupBy("user_id", "movie_id", "rated_year")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-        .join(movie_dimensions(movies), "movie_id")
-    )
     sums = [F.sum("n").alias("n"), F.sum("s").alias("s")]
-
-    def grouped(rows: DataFrame, genre: list[str]) -> DataFrame:
-        finest = rows.groupBy(*genre, *key).agg(*sums)
-        sets = [[*genre, *years, "user_id"] for years in (["release_year", "rated_year"], ["release_year"], ["rated_year"], [])]
-        split = [(F.grouping(year) == 0).alias(f"by_{year}") for year in ("release_year", "rated_year")]
-        per_user = finest.groupingSets(sets, *genre, *key).agg(*split, *sums)
-        return per_user.withColumns({"by_genre": F.lit(bool(genre)), "genre": F.col("genre") if genre else F.lit(None).cast("string")})
-
-    by_genre = rated.withColumn("genre", F.explode_outer("genres"))
+    rated = ratings.select("user_id", "movie_id", rated_year("ts").alias("rated_year"), "rating").join(movie_dimensions(movies), "movie_id")
+    rows = gathered(rated.select("user_id", "genres", "release_year", "rated_year", "rating"), "user_id", ratings.count())
+    rows = rows.groupBy("user_id", "genres", "release_year", "rated_year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+
+    # A row for each genre, or for null where there is none, and one that is not split by genre.
+    split = "transform(if(size(genres) > 0, genres, array(cast(null as string))), g -> struct(true as by_genre, g as genre))"
+    by_genre = F.inline(F.expr(f"concat({split}, array(struct(false as by_genre, cast(null as string) as genre)))"))
+    finest = rows.select("user_id", "release_year", "rated_year", "n", "s", by_genre)
+    finest = finest.groupBy("user_id", "by_genre", "genre", "release_year", "rated_year").agg(*sums)
+
+    settings = [F.struct(F.lit(a).alias("by_release_year"), F.lit(b).alias("by_rated_year")) for a in (True, False) for b in (True, False)]
+    year = lambda name: F.when(F.col(f"by_{name}"), F.col(name)).alias(name)
     dimensions = ["by_genre", "by_release_year", "by_rated_year", "genre", "release_year", "rated_year"]
-    both = grouped(by_genre, ["genre"]).select(*dimensions, "n", "s").unionByName(grouped(rated, []).select(*dimensions, "n", "s"))
-    return both.groupBy(*dimensions).agg(
+    per_user = (
+        finest.select("*", F.inline(F.array(*settings)))
+        .select("user_id", "by_genre", "by_release_year", "by_rated_year", "genre", year("release_year"), year("rated_year"), "n", "s")
+        .groupBy("user_id", *dimensions)
+        .agg(*sums)
+    )
+    return per_user.groupBy(*dimensions).agg(
         F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("users"), (F.sum("s") / F.sum("n")).alias("average")
     )

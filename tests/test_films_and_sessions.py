@@ -9,6 +9,7 @@ from itertools import product
 from marquee.functions.time import SECONDS_PER_DAY
 from marquee.operators import activity, cube, films, sessions
 from marquee.plans.requests import request_outcomes
+from tests.comparison import shuffled_by
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 MOVIES = "movie_id bigint, title string, genres array<string>"
@@ -67,6 +68,11 @@ def test_sessions_equal_a_walk(spark):
         assert _rows(sessions.rating_sessions(df, gap)) == _walk(rows, gap)
 
 
+def test_sessions_shuffle_ratings_only_by_user(spark):
+    found = sessions.rating_sessions(spark.createDataFrame([(1, 1, 3.0, 5), (1, 2, 4.0, 6)], RATINGS))
+    assert len(shuffled_by(found)) == 1
+
+
 def test_cube_equals_a_count_per_group(spark):
     listings = [(1, "A (1999)", ["War", "Drama", "War"]), (1, "A (1998)", ["Comedy"]), (2, "B (2001) ", []), (3, "C", ["War"]), (3, "C", ["War"])]
     chance = random.Random(3)
@@ -85,6 +91,12 @@ def test_cube_equals_a_count_per_group(spark):
     assert cube.ratings_cube(movies, spark.createDataFrame([], RATINGS)).count() == 0
 
 
+def test_cube_shuffles_no_rows_by_user_and_group(spark):
+    """A rating counts in up to eight rows for each genre, which are summed up where its user's ratings are."""
+    movies, ratings = spark.createDataFrame([(1, "M (1999)", ["a", "b"])], MOVIES), spark.createDataFrame([(1, 1, 3.0, 5)], RATINGS)
+    assert not shuffled_by(cube.ratings_cube(movies, ratings), "user_id", "rated_year")
+
+
 def test_users_who_rated_nothing_else(spark):
     rows = [(1, 7, 5.0, 1), (1, 7, 4.0, 2), (2, 7, 1.0, 1), (2, 8, 2.0, 1), (3, 9, 3.0, 1)]
     found = _rows(activity.single_movie_rater_effect(spark.createDataFrame(rows, RATINGS)))
