@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marquee.operators import confidence, history, lookalikes, strictness
@@ -152,6 +153,25 @@ def test_confidence_equals_plain_draws(spark, monkeypatch):
         assert row.chance == pytest.approx(seen[row.movie_id] / 4000, abs=0.04)
 
 
+def test_many_movies_share_a_task(spark, monkeypatch):
+    """Movies with few raters are drawn together, and those out of reach not at all."""
+    drawn = []
+    rows = pd.DataFrame({"movie_id": np.repeat(np.arange(40), 15), "user": np.arange(600) * 7919, "n": 1.0, "slices": 1})
+    rows["s"] = np.where(rows["movie_id"] < 4, 5.0, 3.0)
+    assert set(rows["movie_id"][confidence._within_reach(rows, 10, 4.8)]) == {0, 1, 2, 3}
+    for movie, count, total in confidence._sums_by_movie(rows):
+        times = confidence.times_drawn(rows["user"][rows["movie_id"] == movie].to_numpy()).astype(float)
+        assert np.allclose(count, times.sum(axis=0)) and np.allclose(total, times.sum(axis=0) * (5 if movie < 4 else 3))
+        drawn.append(movie)
+    assert drawn == list(range(40))
+
+    raters = spark.createDataFrame(rows)
+    plan = confidence._drawn_standings(raters, len(rows), 10)
+    assert plan.select("movie_id").distinct().count() == 40
+    grouping = plan._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas [")[1]
+    assert grouping.startswith("group#")
+
+
 def test_charts_of_many_movies_sort_few_standings(spark):
     """More movies than are charted first, many with equal averages."""
     movies = spark.range(600).selectExpr("id as movie_id", "concat('T', id % 250) as title", "array('Drama') as genres")
