@@ -108,6 +108,26 @@ def test_lookalikes_equal_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_edits_of_long_titles_are_followed():
+    chance = random.Random(3)
+    for _ in range(300):
+        a, b = ("".join(chance.choices("abé", k=chance.randrange(1, 12))) for _ in range(2))
+        for most in range(8):
+            assert lookalikes._within(lookalikes._places(a), len(a), b, most) == (_edits(a, b) <= most)
+
+
+def test_lookalikes_meet_across_blocks(spark, monkeypatch):
+    """A year's titles in many blocks: each pair is compared once, and few unlike ones leave the task."""
+    chance = random.Random(9)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=24)) for _ in range(300)]
+    titles = [f"{n} (1999)" for n in names] + [f"{n[:7]}zz{n[9:]} (1999)" for n in names]
+    monkeypatch.setattr(lookalikes, "CHARACTERS_PER_BLOCK", 4000)
+    listed = spark.createDataFrame([(t, "1999", t[:-6]) for t in titles], "title string, year string, name string")
+    near = [tuple(row) for row in lookalikes._near(listed).collect()]
+    assert len(near) == len(set(near)) < 1000
+    assert {tuple(sorted(pair)) for pair in zip(titles[:300], titles[300:])} <= set(near)
+
+
 def test_charts_carry_standings_over_quiet_months(spark):
     movies = spark.createDataFrame([(1, "B", []), (1, "A", []), (2, "C", []), (3, "D", [])], MOVIES)
     day = 86400
