ratings_cube: ratings are joined by hash and carry numbers for genres

Symptom: ratings_cube spilled 10 MB to disk over 0.12 GB of tables, in the task with the most rated movie, which held 606 MB.
Evidence: That task sorted its ratings by movie (252 MB), then kept each of them with a list of genre names for the shuffle by user.
Fix: The movies of a task are hashed instead, ratings carry a short number per genre, and users are counted by marks in sorted rows rather than in one more hash table.
Effect: at 1 GB of input CPU 2578 -> 2176 s, shuffle 10.33 -> 7.44 GB, spill 0.50 -> 0.19 GB, read 2.35 -> 2.41 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 1578 -> 973 MB; at 6 GB of input CPU 15382 -> 10833 s, shuffle 64.43 -> 45.82 GB, spill 2.83 -> 0.00 GB, read 14.06 -> 14.47 GB, longest task 131 -> 15 s, peak JVM execution memory of a task 4333 -> 705 MB; with hot keys, at 1 GB of input CPU 2424 -> 1626 s, shuffle 8.47 -> 6.60 GB, spill 0.79 -> 0.31 GB, read 2.38 -> 2.44 GB, longest task 81 -> 31 s, peak JVM execution memory of a task 2383 -> 906 MB.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import rated_year
-from marquee.storage import gathered
+from marquee.operators.ranking import global_positions
+from marquee.storage import gathered, saved
 
 #: Four digits in round brackets at the very end of a title.
 RELEASE_YEAR = r"\(([0-9]{4})\)\z"
@@ -20,6 +21,18 @@ def movie_dimensions(movies: DataFrame) -> DataFrame:
     )
 
 
+def numbered_genres(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``listed`` with a number for each genre, and the table of numbers and genres.
+
+    A movie without genres has the number of null.
+    """
+    each = listed.select("movie_id", "release_year", F.explode_outer("genres").alias("genre"))
+    places = global_positions(each.select("genre").distinct(), [F.col("genre")], "number")
+    names = saved(places.select("genre", F.col("number").cast("int")))
+    numbers = each.join(names, each["genre"].eqNullSafe(names["genre"])).groupBy("movie_id", "release_year")
+    return saved(numbers.agg(F.collect_list("number").alias("numbers"))), names
+
+
 def ratings_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings, distinct users and mean rating for each combination of dimensions.
 
@@ -28,30 +41,41 @@ def ratings_cube(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     movie with several genres counts once for each genre, and once in rows that
     are not split by genre.
 
-    The ratings are dealt to tasks by user once.  All sums of one user form
-    there, so users are counted as rows, no set of users is ever held together,
-    and only one row per task and result row is shuffled.
+    The ratings are dealt to tasks by user once, with short numbers in place of
+    genre names.  There, each user is marked in one row of every group that they
+    rated in, so users are counted by adding up marks, no set of users is ever
+    held together, and only one row per task and result row is shuffled.
     """
-    sums = [F.sum("n").alias("n"), F.sum("s").alias("s")]
-    rated = ratings.select("user_id", "movie_id", rated_year("ts").alias("rated_year"), "rating").join(movie_dimensions(movies), "movie_id")
-    rows = gathered(rated.select("user_id", "genres", "release_year", "rated_year", "rating"), "user_id", ratings.count())
-    rows = rows.groupBy("user_id", "genres", "release_year", "rated_year").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-
-    # A row for each genre, or for null where there is none, and one that is not split by genre.
-    split = "transform(if(size(genres) > 0, genres, array(cast(null as string))), g -> struct(true as by_genre, g as genre))"
-    by_genre = F.inline(F.expr(f"concat({split}, array(struct(false as by_genre, cast(null as string) as genre)))"))
-    finest = rows.select("user_id", "release_year", "rated_year", "n", "s", by_genre)
-    finest = finest.groupBy("user_id", "by_genre", "genre", "release_year", "rated_year").agg(*sums)
-
-    settings = [F.struct(F.lit(a).alias("by_release_year"), F.lit(b).alias("by_rated_year")) for a in (True, False) for b in (True, False)]
-    year = lambda name: F.when(F.col(f"by_{name}"), F.col(name)).alias(name)
-    dimensions = ["by_genre", "by_release_year", "by_rated_year", "genre", "release_year", "rated_year"]
+    listed, names = numbered_genres(saved(movie_dimensions(movies)))
+    rated = ratings.select("user_id", "movie_id", rated_year("ts").alias("rated_year"), "rating")
+    # The few movies of a task are hashed, so that its many ratings need no sorting.
+    rated = rated.join(listed.hint("shuffle_hash"), "movie_id")
+    rows = gathered(rated.select("user_id", "numbers", "release_year", "rated_year", "rating"), "user_id", ratings.count(), 100_000)
+
+    # A row for each genre, and one without a number that is not split by genre.
+    number = F.explode(F.concat("numbers", F.array(F.lit(None).cast("int")))).alias("number")
     per_user = (
-        finest.select("*", F.inline(F.array(*settings)))
-        .select("user_id", "by_genre", "by_release_year", "by_rated_year", "genre", year("release_year"), year("rated_year"), "n", "s")
-        .groupBy("user_id", *dimensions)
-        .agg(*sums)
+        rows.select("user_id", number, "release_year", "rated_year", "rating")
+        .groupBy("user_id", "number", "release_year", "rated_year")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    )
+
+    def first(*years: str):
+        """1 in one row of each user, genre and ``years``, else 0."""
+        others = [year for year in ("release_year", "rated_year") if year not in years]
+        return (F.row_number().over(Window.partitionBy("user_id", "number", *years).orderBy(*others)) == 1).cast("int")
+
+    marked = per_user.select("*", first("release_year").alias("in_release_year"), first("rated_year").alias("in_rated_year"), first().alias("in_any"))
+    marks = [(True, True, F.lit(1)), (True, False, F.col("in_release_year")), (False, True, F.col("in_rated_year")), (False, False, F.col("in_any"))]
+    settings = [F.struct(F.lit(a).alias("by_release_year"), F.lit(b).alias("by_rated_year"), mark.alias("user")) for a, b, mark in marks]
+    year = lambda name: F.when(F.col(f"by_{name}"), F.col(name)).alias(name)
+    years = ["by_release_year", "by_rated_year", "release_year", "rated_year"]
+    totals = (
+        marked.select("number", "release_year", "rated_year", "n", "s", F.inline(F.array(*settings)))
+        .select("number", "by_release_year", "by_rated_year", year("release_year"), year("rated_year"), "n", "s", "user")
+        .groupBy("number", *years)
+        .agg(F.sum("n").alias("ratings"), F.sum("user").alias("users"), (F.sum("s") / F.sum("n")).alias("average"))
     )
-    return per_user.groupBy(*dimensions).agg(
-        F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("users"), (F.sum("s") / F.sum("n")).alias("average")
+    return totals.join(names, "number", "left").select(
+        F.col("number").isNotNull().alias("by_genre"), *years[:2], "genre", *years[2:], "ratings", "users", "average"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 from collections import defaultdict
 from itertools import product
@@ -97,6 +99,26 @@ def test_cube_shuffles_no_rows_by_user_and_group(spark):
     assert not shuffled_by(cube.ratings_cube(movies, ratings), "user_id", "rated_year")
 
 
+def test_cube_sorts_no_ratings_by_movie(spark):
+    """A movie can have a large share of all ratings, which a sort would hold in one task."""
+    movies, ratings = spark.createDataFrame([(1, "M (1999)", ["a", "b"])], MOVIES), spark.createDataFrame([(1, 1, 3.0, 5)], RATINGS)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cube.ratings_cube(movies, ratings).explain()
+    assert "ShuffledHashJoin [movie_id" in plan.getvalue() and "Sort [movie_id" not in plan.getvalue()
+
+
+def test_cube_counts_odd_rows(spark):
+    """Unknown users are one user; a missing genre, or none at all, is a genre of its own."""
+    movies = spark.createDataFrame([(1, "A", ["War", None]), (2, "B", None), (3, "C", []), (None, "D", ["War"])], MOVIES)
+    rated = [(None, 1, 1.0, 0), (None, 2, 2.0, 0), (1, 1, 3.0, 0), (1, 1, 3.0, 0), (1, 3, 5.0, 0), (2, None, 5.0, 0), (2, 9, 5.0, 0)]
+    found = cube.ratings_cube(movies, spark.createDataFrame(rated, RATINGS)).where("not by_release_year and not by_rated_year")
+    assert _rows(found.select("by_genre", "genre", "ratings", "users", "average")) == [
+        (False, None, 5, 2, 2.8),
+        (True, "War", 3, 2, 7 / 3),
+        (True, None, 5, 2, 2.8),
+    ]
+
+
 def test_users_who_rated_nothing_else(spark):
     rows = [(1, 7, 5.0, 1), (1, 7, 4.0, 2), (2, 7, 1.0, 1), (2, 8, 2.0, 1), (3, 9, 3.0, 1)]
     found = _rows(activity.single_movie_rater_effect(spark.createDataFrame(rows, RATINGS)))
